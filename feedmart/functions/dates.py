@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def parse_day(text: Column) -> Column:
     """``yyyyMMdd`` text to a date; NULL when it is not a valid day."""
-    return F.try_to_date(text, F.lit("yyyyMMdd"))
+    return F.try_to_date(text, "yyyyMMdd")
 
 
 def day_text(day: Column) -> Column:

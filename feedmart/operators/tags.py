@@ -101,11 +101,12 @@ def translate_static(df: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     ``dictionary`` has (source, tag_new, tag).  Blank or unknown codes give NULL.
     """
-    entries = bounded_broadcast(dictionary.groupBy("source", "tag_new").agg(F.max("tag").alias("_name")))
+    entries = bounded_broadcast(dictionary.groupBy(F.col("source").alias("_dsource"), "tag_new")
+                                .agg(F.max("tag").alias("_name")))
     code = F.substring_index(F.col("tag"), ":", 1)
     suffix = F.substring(F.col("tag"), F.length(code) + 1, 1 << 30)
     joined = df.withColumn("_code", code).withColumn("_suffix", suffix).join(
-        entries, (F.col("source") == entries["source"]) & (F.col("_code") == F.col("tag_new")), "left")
+        entries, (F.col("source") == F.col("_dsource")) & (F.col("_code") == F.col("tag_new")), "left")
     name = F.when(F.trim(F.col("_name")) != "", F.concat(F.col("_name"), F.col("_suffix")))
     return joined.select(*[df[c] for c in df.columns if c != "tag"], name.alias("tag"),
                          F.col("_code").alias("code"))
