@@ -114,3 +114,15 @@ SELECT path, min(listed_at) AS listed_at FROM file_manifest
 WHERE listed_at >= TIMESTAMPTZ '2024-03-15 00:00:00+00'
   AND path NOT IN (SELECT path FROM file_manifest WHERE listed_at < TIMESTAMPTZ '2024-03-15 00:00:00+00')
 GROUP BY path"""
+
+# Merged upload activity per source and UTC day.
+UPLOAD_ACTIVITY_RANGES_SQL = """
+WITH e AS (SELECT DISTINCT split_part(path, '/', 3) AS source,
+                  strftime(modified AT TIME ZONE 'UTC', '%Y%m%d') AS day, epoch(modified)::BIGINT AS t
+           FROM file_manifest),
+f AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - 300 > lag(t) OVER w THEN 1 ELSE 0 END AS s
+      FROM e WINDOW w AS (PARTITION BY source, day ORDER BY t)),
+g AS (SELECT *, sum(s) OVER (PARTITION BY source, day ORDER BY t ROWS UNBOUNDED PRECEDING) AS rid FROM f),
+r AS (SELECT source, day, rid, min(t) - 300 AS lo, max(t) AS hi FROM g GROUP BY source, day, rid)
+SELECT source, day, string_agg(lo || ',' || hi, '|' ORDER BY lo) AS ranges, CAST(count(*) AS INTEGER) AS n_ranges
+FROM r GROUP BY source, day"""

@@ -22,6 +22,7 @@ from .. import profiles as P
 from ..operators import tags as T
 from ..operators.identity import selected_versions
 from ..plans.device_tags import DEFAULT_RUN_TIME
+from ..plans.tag_hits_sql import HITS_SELECT, PLAIN_ITEMS_CTE, SNAPSHOT_CTE
 from ..session import scratch_path
 from ..sources.tables import Tables
 
@@ -115,7 +116,8 @@ def stream_feedback(spark: SparkSession, feed_path: str, mapping_path: str, out_
 
     def process(batch: DataFrame, batch_id: int) -> None:
         hits = T.resolve_tag_hits(T.prepare_plain(batch), mapping, run_time, snapshot=snapshot)
-        hits.write.mode("overwrite").partitionBy(*P.K).parquet(f"{table}/batch_id={batch_id}")
+        (hits.hint("rebalance", *P.K).write.mode("overwrite").partitionBy(*P.K)
+         .parquet(f"{table}/batch_id={batch_id}"))
 
     stream = feed_stream(spark, feed_path, schema, files_per_trigger)
     _run(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
@@ -123,7 +125,9 @@ def stream_feedback(spark: SparkSession, feed_path: str, mapping_path: str, out_
 
 
 def read_tag_results(spark: SparkSession, table: str) -> DataFrame:
-    out = spark.read.option("basePath", table).parquet(table)
+    """The tag-hit table as written by the stream; partition values stay text."""
+    schema = T.TAG_RESULT_SCHEMA + ", batch_id bigint"
+    out = spark.read.schema(schema).option("basePath", table).parquet(table)
     return out.select(*T.TAG_RESULT_COLUMNS)
 
 
@@ -138,3 +142,13 @@ def stream_feedback_job(spark: SparkSession, data_dir: str, run_time: datetime =
     t = Tables(spark, data_dir)
     return stream_feedback(spark, t.path("tag_feed"), t.path("id_mapping"),
                            scratch_path(spark, "stream-feedback"), run_time)
+
+
+# Rows and distinct devices per partition of the whole plain feed.
+STREAM_PARTITION_COUNTS_SQL = """
+SELECT load_day, source, model_type, day, count(*) AS rows, count(DISTINCT lower(trim(id))) AS ids
+FROM tag_feed GROUP BY load_day, source, model_type, day"""
+
+# Tag hits of the whole plain feed against the latest snapshots.
+STREAM_FEEDBACK_SQL = ("WITH " + SNAPSHOT_CTE + "," + PLAIN_ITEMS_CTE.format(scope="TRUE")
+                       + HITS_SELECT.format(items="plain_items"))
