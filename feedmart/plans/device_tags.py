@@ -107,3 +107,57 @@ def daily_tag_results(spark: SparkSession, data_dir: str, load_day: str = "20240
                       version: str | None = None, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Tag hits of every source that delivered on a load day, as one table."""
     return all_tag_hits(Tables(spark, data_dir), [load_day], run_time, version)
+
+
+def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: str, load_day: str,
+                    force: bool = False, version: str | None = None, run_time: datetime = DEFAULT_RUN_TIME,
+                    feedback_type: str = "tag_result") -> dict:
+    """The daily tag-resolution job of one source with its writes.
+
+    Registers the day's arrivals in the run ledger, reads only the raw
+    partitions that it has not yet marked as calculated for this target (all
+    with ``force``), fails when the id mapping
+    has no snapshot for the source or a scored partition has no dictionary,
+    overwrites each output partition of the tag-hit table under ``out_dir``
+    (emptying those without hits), and writes the ledger's next version with
+    the partitions marked calculated and succeeded.
+    """
+    from ..operators import ledger as L
+    from ..operators.identity import selected_versions
+    from ..session import checkpoint_root
+    from ..sinks import overwrite_partitions, read_latest, rewrite_table
+    from ..sources import feeds
+
+    t = Tables(spark, data_dir)
+    prof = P.profile(source)
+    ledger_root = f"{out_dir}/run_ledger"
+    ledger = read_latest(spark, ledger_root)
+    if ledger is None:
+        ledger = t("run_ledger")
+    raw = _day_scope(t(prof.table), [load_day], source)
+    in_scope = (F.col("load_day") == load_day) & (F.col("feedback_type") == feedback_type)
+    registered = L.register_arrivals(ledger, raw, [source], load_day, run_time, feedback_type)
+    ledger = (ledger.where(~in_scope).select(*ledger.columns)
+              .unionByName(registered, allowMissingColumns=True).select(*ledger.columns))
+    checkpoint_root(spark)
+    ledger = ledger.checkpoint(eager=True)
+    pending = L.pending_partitions(raw, ledger, feedback_type, force).cache()
+    partitions = [r.asDict() for r in pending.collect()]
+    if not partitions:
+        pending.unpersist()
+        return {"partitions": 0}
+    if selected_versions(t("id_mapping"), version, [prof.mapping_source]).limit(1).count() == 0:
+        raise RuntimeError(f"no id-mapping snapshot for {prof.mapping_source!r}")
+    if prof.layout == P.SCORED:
+        missing = T.missing_dictionaries(raw, _day_scope(t("tag_dictionary"), [load_day], source))
+        if missing.limit(1).count():
+            raise RuntimeError(f"no tag dictionary for some partitions of {source} on {load_day}")
+    todo = pending.withColumn("source", feeds.result_source(F.col("source")))
+    prepared = prepared_for(t, source, [load_day]).join(todo, [c for c in P.K], "left_semi")
+    hits = T.resolve_tag_hits(prepared, t("id_mapping"), run_time, version, [prof.mapping_source])
+    out_parts = [{**p, "source": P.RESULT_SOURCE_ALIASES.get(p["source"], p["source"])} for p in partitions]
+    table = overwrite_partitions(hits, f"{out_dir}/tag_result", P.K, out_parts)
+    new_ledger = L.record_outcomes(ledger, pending, pending, pending, feedback_type, run_time)
+    ledger_path = rewrite_table(new_ledger, ledger_root)
+    pending.unpersist()
+    return {"partitions": len(partitions), "table": table, "ledger": ledger_path}

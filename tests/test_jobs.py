@@ -224,3 +224,21 @@ def test_record_outcomes_marks_calculated(spark, medium_dir):
     tagged = after.where((F.col("row_type") == 1) & (F.col("feedback_type") == "tag_result"))
     in_ledger = pend.join(tagged.select(*P.K), P.K, "left_semi")
     assert rerun.join(in_ledger, P.K, "left_semi").count() == 0
+
+
+def test_daily_job_writes_partitions_and_skips_done_work(spark, medium_dir, tmp_path):
+    out = str(tmp_path / "mart")
+    first = device_tags.run_device_tags(spark, medium_dir, out, "unicom", "20240315", force=True)
+    assert first["partitions"] > 0
+    schema = "id string, tag string, times int, merge_times int, ieid string, ifid string, pid string, " \
+             "tag_limit_version string, ieid15 string, plat string, pid_ltm string, province_cn string, " \
+             "carrier string, incr_time string, load_day string, source string, model_type string, day string"
+    written = spark.read.schema(schema).parquet(f"{out}/tag_result")
+    want = device_tags.device_tags_plain(spark, medium_dir, "20240315", "unicom")
+    assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0
+    again = device_tags.run_device_tags(spark, medium_dir, out, "unicom", "20240315")
+    assert again["partitions"] == 0
+    forced = device_tags.run_device_tags(spark, medium_dir, out, "unicom", "20240315", force=True)
+    assert forced["partitions"] == first["partitions"]
+    rewritten = spark.read.schema(schema).parquet(f"{out}/tag_result")
+    assert rewritten.exceptAll(want).count() == 0 and want.exceptAll(rewritten).count() == 0
