@@ -242,3 +242,67 @@ def test_daily_job_writes_partitions_and_skips_done_work(spark, medium_dir, tmp_
     assert forced["partitions"] == first["partitions"]
     rewritten = spark.read.schema(schema).parquet(f"{out}/tag_result")
     assert rewritten.exceptAll(want).count() == 0 and want.exceptAll(rewritten).count() == 0
+
+
+def test_taxonomy_refresh_versions_and_rerun(spark, medium_dir, tmp_path):
+    from feedmart.plans import taxonomy
+    root = str(tmp_path / "taxonomy")
+    taxonomy.run_refresh_taxonomy(spark, medium_dir, root, "20240301")
+    first = _frame_rows(sinks.read_latest(spark, root))
+    assert first == _frame_rows(taxonomy.refresh_taxonomy(spark, medium_dir, "20240301"))
+    taxonomy.run_refresh_taxonomy(spark, medium_dir, root, "20240301")
+    assert _frame_rows(sinks.read_latest(spark, root)) == first
+    assert len(sinks.versions(spark, root)) == 2
+
+
+def test_gateway_visits_append_again_on_rerun(spark, medium_dir, tmp_path):
+    from feedmart.plans import gateway
+    from feedmart.sources.gateway import day_of, kind_of
+    responses = spark.read.parquet(f"{medium_dir}/gateway_responses.parquet")
+    day = (responses.where(kind_of(F.col("key_prefix")) == "summary")
+           .select(day_of(F.col("key_prefix")).alias("d")).orderBy("d").first().d)
+    root = str(tmp_path / "visits")
+    n = gateway.load_gateway_visits(spark, medium_dir, day).count()
+    gateway.run_load_gateway_visits(spark, medium_dir, root, day)
+    gateway.run_load_gateway_visits(spark, medium_dir, root, day)
+    assert spark.read.parquet(root).where(F.col("day") == day).count() == 2 * n > 0
+    with pytest.raises(ValueError):
+        gateway.run_load_gateway_visits(spark, medium_dir, root, "19990101")
+
+
+def test_tag_statistics_replace_only_present_partitions(spark, medium_dir, tmp_path):
+    from feedmart.plans import statistics
+    root = str(tmp_path / "stats")
+    statistics.run_tag_statistics(spark, medium_dir, root, "20240314")
+    statistics.run_tag_statistics(spark, medium_dir, root, "20240315")
+    statistics.run_tag_statistics(spark, medium_dir, root, "20240315")
+    schema = "id string, tag string, cnt string, load_day string, source string, model_type string, day string"
+    stored = spark.read.schema(schema).parquet(root)
+    both = statistics.tag_statistics(spark, medium_dir, "20240314").unionByName(
+        statistics.tag_statistics(spark, medium_dir, "20240315"))
+    assert stored.exceptAll(both).count() == 0 and both.exceptAll(stored).count() == 0
+
+
+def test_audit_run_writes_counts_status_and_digest(spark, medium_dir, tmp_path):
+    from feedmart.plans import audit
+    out = str(tmp_path / "audit")
+    paths = audit.run_retired_tag_audit(spark, medium_dir, out)
+    violations = audit.retired_tag_audit(spark, medium_dir)
+    status = sinks.read_latest(spark, f"{out}/tag_status")
+    bumped = status.join(violations.select("id").distinct(), "id", "left_semi")
+    before = spark.read.parquet(f"{medium_dir}/tag_status.parquet").join(violations.select("id").distinct(), "id",
+                                                                         "left_semi")
+    assert sum(r.check_times for r in bumped.collect()) == sum(r.check_times + 1 for r in before.collect())
+    assert sinks.read_latest(spark, f"{out}/owner_digest").count() == violations.select("owner").distinct().count()
+    assert set(paths) == {"tag_counts", "tag_status", "digest"}
+
+
+def test_freshness_run_stamps_and_expires(spark, medium_dir, tmp_path):
+    now = datetime(2024, 3, 15, 12, 0, tzinfo=timezone.utc)
+    led = Tables(spark, medium_dir)("run_ledger")
+    root = str(tmp_path / "ledger")
+    alerts, _ = ledger.run_freshness_report(spark, led, root, "20240315", now)
+    assert alerts.count() > 0
+    stored = sinks.read_latest(spark, root)
+    assert L.freshness_alerts(stored, "20240315", now).count() == 0
+    assert stored.count() == L.expire_ledger(led, now).count()
