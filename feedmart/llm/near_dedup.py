@@ -4,18 +4,18 @@ A signature is 32 MinHash values of 16 bits.  Two signatures that differ in at m
 15 values have, by the pigeonhole principle, one of 8 chunks of 4 values with at
 most one difference.  Leaving out each value of each chunk in turn gives 32 keys, of
 which such a pair shares one.  Documents that share a key are compared by signature,
-and close ones are confirmed on their full shingle sets.
+and close ones on their full shingle sets.
 
-Documents with the same shingle set are folded into one beforehand.  Within a
-bucket each member is first confirmed against its nearest predecessor only; after
-joining what is linked, just the close pairs that still lie in different components
-are confirmed.  A large group of near copies thus costs one pair per member, and no
-link between components is lost.
+Documents with the same shingle set are folded into one beforehand.  A bucket yields
+just enough links to connect its close members, so a large group of near copies makes
+one row per member and not one per pair.  The groups that these links form hold every
+possible link; inside them the full sets are compared, again passing on only what
+connects the members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from feedmart.llm.storage import broadcast_if_small, stored
 CHUNKS, WIDTH = 8, 4
 VALUES = CHUNKS * WIDTH
 MAX_DISTANCE = 2 * CHUNKS - 1
-BLOCK = 2048
+BLOCK = 1024
 _RANDOM = np.random.default_rng(7)
 _MASKS = _RANDOM.integers(0, 2**63, VALUES, dtype=np.uint64)[:, None]
 _FACTORS = (_RANDOM.integers(0, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
@@ -97,45 +97,90 @@ def _matrix(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, VALUES)
 
 
-def _close_pairs(members: DataFrame, nearest_only: bool) -> DataFrame:
-    """Pairs (u, v) of close signatures in each bucket that lie in different components.
+def _in_parts(members: DataFrame, key: str, block: int) -> DataFrame:
+    """``members`` with the column ``part``: any two members of a key meet in one of its parts.
 
-    ``members`` has key, part, id, component and signature.  With ``nearest_only``,
-    each member is paired with the closest of the smaller ids alone.
+    A key with up to ``block`` members is one part.  A larger one is cut into blocks,
+    and every two blocks make a part.
     """
-    def pairs_of(ids: np.ndarray, component: np.ndarray, signs: np.ndarray) -> Iterator[tuple]:
-        order = np.argsort(ids)
-        ids, component, signs = ids[order], component[order], signs[order]
-        for i in range(1, len(ids)):
-            far = (signs[:i] != signs[i]).sum(axis=1)
-            far[component[:i] == component[i]] = VALUES + 1
-            near = [int(far.argmin())] if nearest_only else np.flatnonzero(far <= MAX_DISTANCE)
-            yield from ((ids[i], ids[j]) for j in near if far[j] <= MAX_DISTANCE)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("u", pa.int64()), ("v", pa.int64())])
+    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    paired = members.join(sizes, key).withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    part = F.least("own", "other").cast("long") * F.col("blocks") + F.greatest("own", "other")
+    return paired.withColumn("part", part).drop("blocks", "own", "other")
+
+
+def _linked(members: DataFrame, key: str, links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
+    """Distinct (u, v) that ``links`` finds in each part of each key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch, last in _with_last(batches):
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([rest, table]).combine_chunks() if rest is not None else table
-            key, part = (table[c].to_numpy() for c in ("key", "part"))
-            cuts = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
-            whole = table.num_rows if last else int(cuts[-1]) if len(cuts) else 0
-            rest = table.slice(whole)
-            if not whole:
-                continue
-            ids, component = (table[c].to_numpy() for c in ("id", "component"))
-            signs = _matrix(table["signature"].slice(0, whole).combine_chunks())
-            found = set()
-            for a, b in zip([0, *cuts], [*cuts, whole]):
-                if a < b <= whole:
-                    found.update(pairs_of(ids[a:b], component[a:b], signs[a:b]))
+            keys, part = (table[c].to_numpy() for c in (key, "part"))
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]) | (part[1:] != part[:-1])) + 1), table.num_rows]
+            if not last:
+                cuts.pop()
+            rest = table.slice(cuts[-1])
+            found = {link for a, b in zip(cuts, cuts[1:]) if b - a > 1 for link in links(table.slice(a, b - a))}
             if found:
-                u, v = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["u", "v"])
+
+    return (members.repartition(key, "part").sortWithinPartitions(key, "part")
+            .mapInArrow(run, "u bigint, v bigint").distinct())
+
+
+class _Trees:
+    """Union-find over the members of one part."""
+
+    def __init__(self, n: int):
+        self.parent = list(range(n))
+
+    def root(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = i = self.parent[self.parent[i]]
+        return i
+
+    def join(self, i: int, j: int) -> bool:
+        """Whether this joined two trees."""
+        i, j = self.root(i), self.root(j)
+        self.parent[max(i, j)] = min(i, j)
+        return i != j
+
+
+def close_links(bucket: pa.Table) -> Iterator[tuple[int, int]]:
+    """Links that connect all members of a bucket whose signatures are close, one less than members at most."""
+    ids, signs = bucket["id"].to_numpy(), _matrix(bucket["signature"])
+    trees = _Trees(len(ids))
+    for i in range(1, len(ids)):
+        for j in np.flatnonzero((signs[:i] != signs[i]).sum(axis=1) <= MAX_DISTANCE).tolist():
+            if trees.join(i, j):
+                yield int(ids[i]), int(ids[j])
 
-    return (members.repartition("key", "part").sortWithinPartitions("key", "part")
-            .mapInArrow(pairs, "u bigint, v bigint").distinct())
+
+def similar_links(group: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all members whose full sets are similar, one less than members at most.
+
+    The sets' common elements are counted through an inverted index of the group.
+    """
+    ids = group["id"].to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    _, element, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    owners = owner[np.argsort(element, kind="stable")]
+    starts, ends = np.cumsum(df) - df, np.cumsum(sizes)
+    trees = _Trees(len(ids))
+    for i in range(1, len(ids)):
+        mine = element[ends[i] - sizes[i]:ends[i]]
+        mine = mine[df[mine] > 1]
+        lengths = df[mine]
+        at = np.repeat(starts[mine] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        both = np.bincount(owners[at], minlength=len(ids))[:i]
+        for j in np.flatnonzero(100 * both >= percent * (sizes[:i] + sizes[i] - both)).tolist():
+            if trees.join(i, j):
+                yield int(ids[i]), int(ids[j])
 
 
 def _with_last(items: Iterator) -> Iterator[tuple]:
@@ -149,22 +194,6 @@ def _with_last(items: Iterator) -> Iterator[tuple]:
         yield held, True
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["a"], batch["b"]):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(
-                    len(a), len(b)) else 0
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([batch["u"], batch["v"]], ["u", "v"]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.join(sets.toDF("u", "a"), "u").join(sets.toDF("v", "b"), "v")
-            .select("u", "v", "a", "b").mapInArrow(confirm, "u bigint, v bigint"))
-
-
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document with the group of near-duplicates it belongs to.
 
@@ -183,34 +212,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     sets = stored(spark, sets, "distinct-sets")
 
     keys = _keyed(sets.select("id", "signature"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    # A large bucket is cut into blocks, and every two blocks meet in one task.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
-    members = keys.join(shared, "key").withColumn("blocks", blocks).select(
-        "key", "id", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    members = members.select("key", "id", (F.least("own", other).cast("long") * F.col("blocks")
-                                           + F.greatest("own", other)).alias("part"))
-    members = stored(spark, members.join(sets.select("id", "signature"), "id"), "buckets")
-
-    pairs = stored(spark, _close_pairs(members.withColumn("component", F.col("id")), True), "nearest")
-    involved = stored(spark, members.select("id").distinct(), "bucket-ids")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    members = keys.join(shared, "key").join(sets.select("id", "signature"), "id")
+    close = stored(spark, _linked(_in_parts(stored(spark, members, "buckets"), "key", BLOCK), "key", close_links), "close")
+
+    near = component_ids(spark, close)
+    near = near.unionByName(near.select(F.col("component_id").alias("id"), "component_id").distinct())
+    near = broadcast_if_small(stored(spark, near, "close-groups"), 16)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(t.as_buffer().to_pybytes(), words).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.binary())], ["id", "shingles"])
-
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-    full = stored(spark, texts.join(broadcast_if_small(involved, 16), "id").dropDuplicates(["id"]).mapInArrow(
-        shingles, "id bigint, shingles binary"), "full-sets")
-
-    links = stored(spark, _confirmed(pairs, full, percent), "links")
-    first = component_ids(spark, links)
-    apart = members.join(first, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
-    rest = _close_pairs(apart.drop("component_id"), False).join(pairs, ["u", "v"], "left_anti")
-    more = stored(spark, _confirmed(rest, full, percent), "more-links")
-    final = component_ids(spark, links.unionByName(more)) if more.take(1) else first
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["component_id"], pa.array(found, pa.binary())], ["id", "component_id", "shingles"])
+
+    texts = docs.filter("text IS NOT NULL").select(
+        F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    full = stored(spark, texts.join(near, "id").mapInArrow(
+        shingles, "id bigint, component_id bigint, shingles binary"), "full-sets")
+    links = _linked(_in_parts(full, "component_id", BLOCK), "component_id", lambda group: similar_links(group, percent))
+    final = component_ids(spark, stored(spark, links, "links"))
 
     groups = sets.select("set_id", "id").join(final, "id", "left").select(
         "set_id", F.coalesce("component_id", "id").alias("component_id"))
