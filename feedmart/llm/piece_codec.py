@@ -49,6 +49,7 @@ class PieceCodec:
         self.prefixed = spec.add_dummy_prefix
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
+        self.begun = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
         self.longest = max(map(len, self.ids), default=1)
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.unknown_score = min(self.scores.values(), default=0) - 10
@@ -100,42 +101,44 @@ class PieceCodec:
 
     def search(self, text: str) -> Iterator[int]:
         """Streaming Viterbi over one stretch of normalised text."""
+        ids, begun, stays, length = self.ids, self.begun, self._stays, len(text)
         last, score = {0: ""}, {0: 0.0}  # by boundary: the best last piece, and the path's score
         done = 0
-        for end in range(1, len(text) + 1):
-            best = None
-            for start in range(max(done, end - self.longest), end):
+        for start in range(length):
+            if (before := last.get(start)) is None:
+                continue
+            for end in range(start + 1, length + 1):
                 piece = text[start:end]
-                if start not in last or piece not in self.ids:
+                if piece not in begun:
+                    break
+                if piece not in ids:
                     continue
-                if not self.unigram:
-                    if self._stays(last[start], piece):
-                        best = piece
-                        break
-                elif best is None or score[start] + self.scores[piece] > score[end]:
-                    best, score[end] = piece, score[start] + self.scores[piece]
-            if best is None and (self.unigram or text[end - 1] not in self.ids) and end - 1 in last:
-                best, score[end] = text[end - 1], score.get(end - 1, 0) + self.unknown_score
-            if best is not None:
-                last[end] = best
-            if end == len(text) or end - done >= 4 * self.longest:
-                # The boundaries that a later piece can start from, followed back until they meet.
-                alive = {end} if end == len(text) else {b for b in range(end - self.longest + 1, end + 1) if b in last}
+                if self.unigram:
+                    total = score[start] + self.scores[piece]
+                    if end not in last or total > score[end]:
+                        last[end], score[end] = piece, total
+                elif end not in last and stays(before, piece):
+                    last[end] = piece
+            if text[start] not in ids and start + 1 not in last:
+                last[start + 1], score[start + 1] = text[start], score.get(start, 0) + self.unknown_score
+            if start + 1 == length or start - done >= 4 * self.longest:
+                # Follow the boundaries that the search can go on from back until they meet.
+                alive = {length} if start + 1 == length else {b for b in last if b > start}
                 while len(alive) > 1:
                     latest = max(alive)
                     alive.remove(latest)
                     alive.add(latest - len(last[latest]))
-                meet = alive.pop()
-                path = []
+                meet, path = alive.pop(), []
                 while meet > done:
                     path.append(last[meet])
                     meet -= len(last[meet])
                 for piece in reversed(path):
                     yield from self._ids(piece)
                     done += len(piece)
-                for old in [b for b in last if b < done]:
-                    del last[old]
-                    score.pop(old, None)
+                if start + 1 < length:
+                    for old in [b for b in last if b < done]:
+                        del last[old]
+                        score.pop(old, None)
 
     def _ids(self, piece: str) -> list[int]:
         if (i := self.ids.get(piece)) is not None:
@@ -148,7 +151,7 @@ class PieceCodec:
             if len(self.pairs) > 4 * self.limit:
                 self.pairs.clear()
             parts = [*before, *piece] if before in self.ids else [*piece]
-            while len(parts) > 1:
+            while len(parts) > 1 and before + piece not in (self.ids if before in self.ids else ()):
                 merged = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
                 i = merged.index(max(merged))
                 if merged[i] == -np.inf:
