@@ -19,7 +19,7 @@ def selected_versions(id_mapping: DataFrame, version: str | None = None,
     if sources:
         m = m.where(F.col("source").isin(sources))
     if version is not None:
-        return m.select("id_type", "source").distinct().withColumn("version", F.lit(version))
+        return m.where(F.col("version") == version).select("id_type", "source", "version").distinct()
     return m.groupBy("id_type", "source").agg(F.max("version").alias("version"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import profiles as P
 from ..functions.dates import instant, shift_day
+from .joins import null_safe_join
 
 LEDGER_KEY = ["load_day", "source", "model_type", "day", "src_db", "src_table", "dst_db", "dst_table", "row_type"]
 ALERT_COLUMNS = ["load_day", "source", "model_type", "day", "feedback_type", "dst_table", "create_time"]
@@ -22,7 +23,10 @@ ALERT_COLUMNS = ["load_day", "source", "model_type", "day", "feedback_type", "ds
 
 def pending_partitions(partitions: DataFrame, ledger: DataFrame, feedback_type: str,
                        force: bool = False) -> DataFrame:
-    """Raw partitions not yet calculated for a target, or all when forced."""
+    """Raw partitions not yet calculated for a target, or all when forced.
+
+    A partition without a model type is never taken as calculated.
+    """
     cands = partitions.select(*P.K).distinct()
     if force:
         return cands
@@ -40,6 +44,7 @@ def register_arrivals(ledger: DataFrame, raw_partitions: DataFrame, expected_sou
     A source row (row_type 0) is added for every expected source on the first
     attempt, and a partition row (row_type 1) for each new raw partition.
     Discovery times are set once; known partitions only get a new stat_version.
+    All other columns of the ledger are carried through.
     """
     spark = ledger.sparkSession
     t = instant(now)
@@ -72,8 +77,8 @@ def register_arrivals(ledger: DataFrame, raw_partitions: DataFrame, expected_sou
     add1 = new_rows(missing1, 1, t)
 
     cols = add0.columns
-    marked = (scope.join(with_rows, "source", "left")
-              .join(found.withColumn("_found", F.lit(True)), ["source", "model_type", "day"], "left"))
+    marked = null_safe_join(scope.join(with_rows, "source", "left"), found.withColumn("_found", F.lit(True)),
+                            ["source", "model_type", "day"], "left")
     discover = (F.col("row_type") == 0) & F.col("src_discover_time").isNull() & F.coalesce(F.col("_has"), F.lit(False))
     refreshed = (F.col("row_type") == 1) & F.coalesce(F.col("_found"), F.lit(False))
     updated = marked.select(
@@ -81,8 +86,9 @@ def register_arrivals(ledger: DataFrame, raw_partitions: DataFrame, expected_sou
         F.when(discover, t).otherwise(F.col("src_discover_time")).alias("src_discover_time"),
         F.when(refreshed, t).otherwise(F.col("stat_version")).alias("stat_version"),
         F.when(discover, t).otherwise(F.col("update_time")).alias("update_time"),
-    ).select(*cols)
-    return updated.unionByName(add0).unionByName(add1)
+        *[c for c in ledger.columns if c not in cols],
+    )
+    return updated.unionByName(add0, allowMissingColumns=True).unionByName(add1, allowMissingColumns=True)
 
 
 def record_outcomes(ledger: DataFrame, seen: DataFrame, ran: DataFrame, written: DataFrame,

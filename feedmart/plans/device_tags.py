@@ -124,6 +124,7 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
     """
     from ..operators import ledger as L
     from ..operators.identity import selected_versions
+    from ..operators.joins import null_safe_join
     from ..session import checkpoint_root
     from ..sinks import overwrite_partitions, read_latest, rewrite_table
     from ..sources import feeds
@@ -146,14 +147,17 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
     if not partitions:
         pending.unpersist()
         return {"partitions": 0}
-    if selected_versions(t("id_mapping"), version, [prof.mapping_source]).limit(1).count() == 0:
-        raise RuntimeError(f"no id-mapping snapshot for {prof.mapping_source!r}")
     if prof.layout == P.SCORED:
         missing = T.missing_dictionaries(raw, _day_scope(t("tag_dictionary"), [load_day], source))
         if missing.limit(1).count():
             raise RuntimeError(f"no tag dictionary for some partitions of {source} on {load_day}")
     todo = pending.withColumn("source", feeds.result_source(F.col("source")))
-    prepared = prepared_for(t, source, [load_day]).join(todo, [c for c in P.K], "left_semi")
+    prepared = null_safe_join(prepared_for(t, source, [load_day]), todo, list(P.K), "left_semi")
+    snapshots = selected_versions(t("id_mapping"), version, [prof.mapping_source])
+    needed = prepared.select(F.col("map_source").alias("source"), "id_type").distinct()
+    unmapped = [tuple(r) for r in needed.join(snapshots, ["source", "id_type"], "left_anti").collect()]
+    if unmapped:
+        raise RuntimeError(f"no id-mapping snapshot {version or ''} for {unmapped}")
     hits = T.resolve_tag_hits(prepared, t("id_mapping"), run_time, version, [prof.mapping_source])
     out_parts = [{**p, "source": P.RESULT_SOURCE_ALIASES.get(p["source"], p["source"])} for p in partitions]
     table = overwrite_partitions(hits, f"{out_dir}/tag_result", P.K, out_parts)

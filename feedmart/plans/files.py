@@ -46,14 +46,12 @@ def derive_partition_keys(spark: SparkSession, data_dir: str, load_day: str = "2
 
 
 def pair_files(spark: SparkSession, data_dir: str,
-               result_regex: str = r"^[a-z]+_tag_\d+_(\d{8})\.txt$",
-               dictionary_regex: str = r"^[a-z]+_tag_\d+_(\d{8})\.txt\.tmp$") -> DataFrame:
+               result_regex: str = r"^shandong_tag_\d+_(\d{8})\.txt$",
+               dictionary_regex: str = r"^(\d{8})_tag_map\.txt$") -> DataFrame:
     """Result files paired with the dictionary file of the same data day.
 
     Both patterns are matched against the lower-cased file name; unpaired
-    result files are left out and wait for their dictionary.  The default
-    patterns pair each delivered file with the in-flight upload of the same
-    data day, the only companion files the landing area holds.
+    result files, and dictionaries still being uploaded, are left out.
     """
     files = M.latest_listing(_manifest(spark, data_dir)).withColumn("source", M.path_source(F.col("path")))
     return M.pair_files(files, result_regex, dictionary_regex)
@@ -64,8 +62,9 @@ def file_batches(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_
     m = _manifest(spark, data_dir)
     fresh = M.new_files_since(m, cutoff).select("path")
     stable = M.stable_files(m).select("path")
-    days = (m.where(F.col("listed_at") >= F.lit(cutoff)).select(utc_day_text(F.col("listed_at")).alias("d"))
-            .distinct().orderBy("d").collect())
+    # The load day stands in the path, so files of earlier load days that arrive late are matched too.
+    path_day = F.regexp_replace(F.regexp_extract("path", r"^/landing/[^/]+/(\d{4}-?\d{2}-?\d{2})", 1), "-", "")
+    days = fresh.select(path_day.alias("d")).where("d <> ''").distinct().orderBy("d").collect()
     matched = None
     for row in days:
         part = M.match_files(m, row["d"])

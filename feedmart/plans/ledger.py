@@ -27,7 +27,8 @@ def register_arrivals(spark: SparkSession, data_dir: str, load_day: str = "20240
                       now: datetime = DEFAULT_NOW) -> DataFrame:
     """The ledger rows of a load day after recording the plain feed's arrivals."""
     t = Tables(spark, data_dir)
-    return L.register_arrivals(t("run_ledger"), t("tag_feed"), P.sources_of(P.PLAIN), load_day, now)
+    registered = L.register_arrivals(t("run_ledger"), t("tag_feed"), P.sources_of(P.PLAIN), load_day, now)
+    return registered.drop("cal_first_time", "cal_last_time", "warn_mail_last_time")
 
 
 def record_outcomes(spark: SparkSession, data_dir: str, load_day: str = "20240315",

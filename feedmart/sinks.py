@@ -17,7 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"/version=([^/]+)/")
+from .operators.joins import null_safe_join
+
+_VERSION = re.compile(r"/version=([^/]+)/_SUCCESS$")
 
 
 def new_version() -> str:
@@ -35,31 +37,29 @@ def overwrite_dynamic(df: DataFrame, path: str, keys: list[str]) -> str:
 def overwrite_partitions(df: DataFrame, path: str, keys: list[str], partitions: list[dict]) -> str:
     """Replace each named partition, also those for which ``df`` has no rows.
 
-    Partitions with rows are replaced by a dynamic overwrite; each named
-    partition without rows gets an empty file, which replaces its old content.
+    Each named partition first gets an empty file in place of its old content;
+    the dynamic overwrite then replaces those that have rows.
     """
-    overwrite_dynamic(df, path, keys)
-    present = {tuple(r) for r in df.select(*keys).distinct().collect()} if partitions else set()
     data_cols = [c for c in df.columns if c not in keys]
     empty = df.sparkSession.createDataFrame([], df.select(*data_cols).schema)
     for part in partitions:
         values = tuple(part[k] for k in keys)
-        if values in present:
-            continue
         leaf = path + "".join(f"/{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(keys, values))
         empty.write.mode("overwrite").parquet(leaf)
-    return path
+    return overwrite_dynamic(df, path, keys)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Committed versions of a versioned table, oldest first ([] when none)."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception as err:  # a missing folder is an empty table
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    return sorted({m.group(1) for f in files for m in [_VERSION.search(f)] if m})
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return sorted(_VERSION.search(str(f.getPath())).group(1) for f in found)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -77,9 +77,14 @@ def rewrite_table(df: DataFrame, root: str, target_file_bytes: int = 256_000_000
     ``target_file_bytes`` instead of one file per shuffle partition.
     """
     spark = df.sparkSession
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
     path = f"{root}/version={new_version()}"
-    df.hint("rebalance").write.mode("errorifexists").parquet(path)
+    spark.conf.set(setting, str(target_file_bytes))
+    try:
+        df.hint("rebalance").write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return path
 
 
@@ -94,7 +99,7 @@ def upsert_table(spark: SparkSession, updates: DataFrame, root: str, keys: list[
     if current is None:
         merged = updates
     elif update_columns is None:
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns))
+        merged = null_safe_join(current, updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns))
     else:
         u = updates.select(*keys, *[F.col(c).alias("_u_" + c) for c in update_columns]).withColumn("_m", F.lit(True))
         j = current.join(u, [current[k].eqNullSafe(u[k]) for k in keys], "full")
@@ -125,5 +130,5 @@ def export_csv(df: DataFrame, path: str, order_by: list) -> str:
     Meant for reports of bounded size (one row per partition and tag): the
     sorted rows are gathered into one output file.
     """
-    df.orderBy(*order_by).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    df.repartition(1).sortWithinPartitions(*order_by).write.mode("errorifexists").option("header", True).csv(path)
     return path

@@ -105,7 +105,7 @@ DEFAULT_FILE_RULES = [
     FileRule("henan_mobile", "common", "norm", r"/landing/henan_mobile/{load_day}/[^/]+/henan_tag_\d+_{data_day}\.txt"),
     FileRule("shandong_mobile", "common", "norm", r"/landing/shandong_mobile/{load_day}/[^/]+/shandong_tag_\d+_{data_day}\.txt"),
     FileRule("guangdong_mobile", "common", "norm", r"/landing/guangdong_mobile/{load_day}/[^/]+/guangdong_tag_\d+_{data_day}\.txt"),
-    FileRule("unicom", "common", "norm", r"/landing/unicom/{load_day}/[^/]+/feed_tag_mkt_common_cn_x_\d+_{data_day}\.txt"),
+    FileRule("unicom", "common", "norm", r"/landing/unicom/{load_day}/[^/]+/feed_tag_mkt_common_cn_x_{data_day}_\d+\.txt"),
     FileRule("unicom_proxy", "common", "norm", r"/landing/unicom_proxy/{load_day_dash}/[^/]+/proxy_\d+\.txt"),
     FileRule("hebei_mobile", "common", "norm", r"/landing/hebei_mobile/{load_day}/[^/]+/day={data_day}/part_\d+\.json"),
     FileRule("sichuan_mobile", "common", "norm", r"/landing/sichuan_mobile/{load_day}/[^/]+/day={data_day}/part_\d+\.json"),
@@ -166,7 +166,7 @@ DEFAULT_DAY_RULES = [
     DayRule("anhui_mobile", "token", -1), DayRule("tianjin_mobile", "token", -1),
     DayRule("jiangsu_mobile", "token", -1), DayRule("henan_mobile", "token", -1),
     DayRule("shandong_mobile", "token", -1), DayRule("guangdong_mobile", "token", -1, days=1),
-    DayRule("unicom", "token", -1), DayRule("unicom_proxy", "offset", days=2),
+    DayRule("unicom", "token", 7), DayRule("unicom_proxy", "offset", days=2),
     DayRule("hebei_mobile", "parent"), DayRule("sichuan_mobile", "parent"),
     DayRule("telecom", "offset", days=1),
 ]
