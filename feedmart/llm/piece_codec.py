@@ -35,7 +35,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 class PieceCodec:
     """Encoder and decoder for one model file of the unigram or BPE type."""
 
-    def __init__(self, model: bytes, remembered: int = 350_000):
+    def __init__(self, model: bytes, remembered: int = 250_000):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.unigram = proto.trainer_spec.model_type == UNIGRAM
         if not self.unigram and proto.trainer_spec.model_type != BPE:

@@ -55,7 +55,7 @@ class Words(dict):
         plain = word.strip(EDGES)
         if 3 < len(plain) <= 40 and DISGUISED.match(plain):
             plain = self.restore(plain)
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = plain
         return plain
@@ -124,7 +124,7 @@ def marked_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 n = 0
                 for word in words.of(text.as_py() or ""):
                     if (hit := known.get(word)) is None:
-                        if len(known) >= 500_000:
+                        if len(known) >= 200_000:
                             known.clear()
                         hit = known[word] = not marks.isdisjoint(features(word))
                     n += hit
