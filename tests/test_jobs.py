@@ -86,7 +86,7 @@ def test_result_totals_and_volume_report(spark, medium_dir, tmp_path):
     assert _frame_rows(monitor.result_totals(spark, medium_dir)) == expected
     report = monitor.volume_report(spark, medium_dir).collect()
     keys = [tuple(r[k] for k in P.K) for r in report]
-    assert keys == sorted(keys)
+    assert keys == sorted(keys, key=lambda k: [(v is not None, v or "") for v in k])  # NULL models come first
     raw = monitor.raw_distinct_ids(spark, medium_dir).select(*P.K).collect()
     assert {k for k in keys} <= {tuple(r) for r in raw} | {
         (r[0], "guangdong_mobile", r[2], r[3]) for r in raw if r[1] == "guangdong_mobile_new"}
