@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ITEM_TYPE = "array<struct<tag:string,times:int,merge_times:int>>"
-
 
 def clean_tag(text: Column) -> Column:
     """Tag text with every double quote removed, then trimmed of spaces."""
@@ -33,38 +31,31 @@ def score_count(score: Column) -> Column:
     return F.round(score.try_cast("double"), 0).try_cast("int")
 
 
-def _list_item(piece: Column) -> Column:
-    parts = F.split(piece, ":", -1)
-    return F.struct(clean_tag(F.get(parts, 0)).alias("tag"),
-                    rounded_count(F.get(parts, 1)).alias("times"),
-                    rounded_count(F.get(parts, 2)).alias("merge_times"))
-
-
-def _proxy_item(piece: Column) -> Column:
-    parts = F.split(piece, ":", -1)
-    count = truncated_count(F.get(parts, 1))
-    return F.struct(clean_tag(F.get(parts, 0)).alias("tag"),
-                    count.alias("times"), count.alias("merge_times"))
-
-
-def list_items(tag_list: Column) -> Column:
-    """Array of (tag, times, merge_times) items of a tag list; NULL for a NULL list.
+def pieces(kind: Column, payload: Column) -> Column:
+    """The unparsed items of a payload, ready to explode; NULL for a NULL payload.
 
-    Every ',' piece is an item, so an empty piece (or an empty list) is tag ''.
+    Every ',' piece of a list is an item, so an empty piece (or an empty list) is tag ''.  Kind ``proxy`` is a list
+    with stray '#', which are deleted first; kind ``single`` is one tag.
     """
-    return F.transform(F.split(tag_list, ",", -1), _list_item)
-
+    return (F.when(kind == "single", F.array(payload))
+             .when(kind == "proxy", F.split(F.replace(payload, F.lit("#"), F.lit("")), ",", -1))
+             .otherwise(F.split(payload, ",", -1)))
 
-def proxy_items(tag_list: Column) -> Column:
-    """Items of a list that carries stray '#': every '#' is deleted first and
-    both counts come from field 1, truncated."""
-    return F.transform(F.split(F.regexp_replace(tag_list, "#", ""), ",", -1), _proxy_item)
 
+def item_fields(kind: Column, piece: Column, single_times: Column) -> dict[str, Column]:
+    """Tag and counts of one exploded piece, as separate columns, so that unused ones are never computed.
 
-def single_item(tag: Column, times: Column) -> Column:
-    """A one-item array for feeds that deliver one tag per row."""
-    return F.array(F.struct(F.trim(tag).alias("tag"), times.alias("times"),
-                            F.lit(1).alias("merge_times")))
+    Proxy lists take both counts from field 1, truncated.
+    """
+    parts = F.split(piece, ":", -1)
+    single, proxy = kind == "single", kind == "proxy"
+    first = F.get(parts, 1)
+    return {
+        "tag": F.when(single, F.trim(piece)).otherwise(clean_tag(F.get(parts, 0))),
+        "times": F.when(single, single_times).when(proxy, truncated_count(first)).otherwise(rounded_count(first)),
+        "merge_times": F.when(single, F.lit(1)).when(proxy, truncated_count(first))
+                        .otherwise(rounded_count(F.get(parts, 2))),
+    }
 
 
 def before_first(text: Column, sep: str) -> Column:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast, salted_join
-
 MAPPING_COLUMNS = ["id", "value_md5_14", "value_md5_15", "pid", "plat", "pid_ltm",
                    "province_cn", "carrier", "id_type", "source", "version"]
 
@@ -23,16 +21,24 @@ def selected_versions(id_mapping: DataFrame, version: str | None = None,
     return m.groupBy("id_type", "source").agg(F.max("version").alias("version"))
 
 
+def pinned_versions(id_mapping: DataFrame, version: str | None = None,
+                    sources: list[str] | None = None) -> list[tuple[str, str, str]]:
+    """The selected (id_type, source, version) names: one per id type and carrier."""
+    return sorted(tuple(r) for r in selected_versions(id_mapping, version, sources).collect())
+
+
+def snapshot_rows(id_mapping: DataFrame, pins: list[tuple[str, str, str]]) -> DataFrame:
+    """Mapping rows of named snapshots.  The names are literals, so the scan skips other versions."""
+    chosen = F.lit(False)
+    for id_type, source, version in pins:
+        chosen = chosen | ((F.col("id_type") == id_type) & (F.col("source") == source) & (F.col("version") == version))
+    return id_mapping.where(chosen)
+
+
 def mapping_snapshots(id_mapping: DataFrame, version: str | None = None,
                       sources: list[str] | None = None) -> DataFrame:
     """All mapping rows of the selected snapshot of every (id_type, source)."""
-    m = id_mapping
-    if sources:
-        m = m.where(F.col("source").isin(sources))
-    if version is not None:
-        return m.where(F.col("version") == version)
-    versions = bounded_broadcast(selected_versions(id_mapping, None, sources), 100_000)
-    return m.join(versions, ["id_type", "source", "version"], "left_semi")
+    return snapshot_rows(id_mapping, pinned_versions(id_mapping, version, sources))
 
 
 def latest_mapping_snapshot(id_mapping: DataFrame, id_type: str, source: str,
@@ -40,30 +46,24 @@ def latest_mapping_snapshot(id_mapping: DataFrame, id_type: str, source: str,
     """One snapshot: the pinned version, or the latest of an id type and an exactly
     matched source.  No rows when the partition is absent."""
     m = id_mapping.where((F.col("id_type") == id_type) & (F.col("source") == source))
-    if version is None:
-        latest = m.agg(F.max("version").alias("_v"))
-        m = m.join(F.broadcast(latest), F.col("version") == F.col("_v"), "left_semi")
-    else:
-        m = m.where(F.col("version") == version)
-    return m.select(*MAPPING_COLUMNS)
+    return mapping_snapshots(m, version).select(*MAPPING_COLUMNS)
 
 
-def resolve_keys(feed: DataFrame, snapshot: DataFrame, how: str = "inner",
-                 hot_keys: DataFrame | None = None) -> DataFrame:
+def resolve_keys(feed: DataFrame, snapshot: DataFrame, how: str = "inner") -> DataFrame:
     """Join feed rows (columns key, map_source, id_type) to snapshot rows.
 
     The snapshot's columns come back with an ``m_`` prefix.  NULL and '' keys
-    never match.  Hot device ids are spread over several partitions.
+    never match.  One device id may carry a large share of the rows: adaptive
+    execution splits its partition.
     """
     m = snapshot.select(*[F.col(c).alias("m_" + c) for c in MAPPING_COLUMNS])
     f = feed.where(F.col("key").isNotNull() & (F.col("key") != ""))
-    return salted_join(f, m, [("key", "m_id"), ("map_source", "m_source"), ("id_type", "m_id_type")],
-                       how=how, hot_keys=hot_keys)
+    return f.join(m, (f["key"] == m["m_id"]) & (f["map_source"] == m["m_source"]) & (f["id_type"] == m["m_id_type"]), how)
 
 
 def mapping_for_feed(snapshot: DataFrame, feed_keys: DataFrame) -> DataFrame:
     """Mapping rows whose id occurs among the feed's keys; exact, each row once."""
-    keys = feed_keys.select(F.col("key").alias("_k")).where(F.col("_k").isNotNull())
+    keys = feed_keys.select(F.col("key").alias("_k")).where(F.col("_k").isNotNull()).distinct()
     return snapshot.join(keys, snapshot["id"] == keys["_k"], "left_semi")
 
 

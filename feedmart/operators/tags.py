@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from .. import profiles as P
 from ..functions import crypto
 from ..functions.dates import render_time
-from ..functions.items import list_items, proxy_items, score_count, single_item
+from ..functions.items import item_fields, pieces, score_count
 from ..sources import feeds
 from .identity import mapping_snapshots, resolve_keys
-from .joins import bounded_broadcast
 
 TAG_RESULT_COLUMNS = ["id", "tag", "times", "merge_times", "ieid", "ifid", "pid",
                       "tag_limit_version", "ieid15", "plat", "pid_ltm", "province_cn",
@@ -41,20 +40,22 @@ PREPARED_COLUMNS = ["key", "map_source", "id_type", "kind", "payload", "single_t
 
 # ---------------------------------------------------------------- explosion
 
+def _items(rows: DataFrame, kind: str, tag_list, keep: list[str]) -> DataFrame:
+    fields = item_fields(F.lit(kind), F.col("_piece"), F.lit(None).cast("int"))
+    return rows.select("*", F.explode(pieces(F.lit(kind), tag_list)).alias("_piece")).select(
+        "id", *[c.alias(n) for n, c in fields.items()], *keep)
+
+
 def explode_tag_items(normalized: DataFrame) -> DataFrame:
     """One row per tag item of normalised plain rows (proxy-list rows excluded)."""
     rows = normalized.where(F.col("source") != "unicom_proxy")
-    return (rows.select("id", F.explode(list_items(F.col("tag_list"))).alias("it"),
-                        "tag_limit_version", *P.K)
-            .select("id", "it.tag", "it.times", "it.merge_times", "tag_limit_version", *P.K))
+    return _items(rows, "list", F.col("tag_list"), ["tag_limit_version", *P.K])
 
 
 def explode_proxy_items(tag_feed: DataFrame) -> DataFrame:
     """One row per item of the unicom_proxy feed."""
-    rows = tag_feed.where(F.col("source") == "unicom_proxy")
-    return (rows.select(F.lower(F.trim("id")).alias("id"),
-                        F.explode(proxy_items(F.col("tag"))).alias("it"), *P.K)
-            .select("id", "it.tag", "it.times", "it.merge_times", *P.K))
+    rows = tag_feed.where(F.col("source") == "unicom_proxy").withColumn("id", F.lower(F.trim("id")))
+    return _items(rows.withColumnRenamed("tag", "_list"), "proxy", F.col("_list"), list(P.K))
 
 
 def explode_stat_items(stat_feed: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def translate_daily(scored_feed: DataFrame, tag_dictionary: DataFrame) -> DataFr
     """Scored rows with their code translated: (id, code, tag, score) + K.
 
     Codes match exactly (no trimming); unknown codes become ''."""
-    entries = bounded_broadcast(dictionary_entries(tag_dictionary)).withColumnRenamed("tag_new", "code")
+    entries = dictionary_entries(tag_dictionary).withColumnRenamed("tag_new", "code")
     feed = scored_feed.withColumnRenamed("tag", "code")
     return (feed.join(entries, ["load_day", "source", "model_type", "day", "code"], "left")
             .select("id", "code", F.coalesce("dict_tag", F.lit("")).alias("tag"), "score", *P.K))
@@ -101,8 +102,8 @@ def translate_static(df: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     ``dictionary`` has (source, tag_new, tag).  Blank or unknown codes give NULL.
     """
-    entries = bounded_broadcast(dictionary.groupBy(F.col("source").alias("_dsource"), "tag_new")
-                                .agg(F.max("tag").alias("_name")))
+    entries = (dictionary.groupBy(F.col("source").alias("_dsource"), "tag_new")
+               .agg(F.max("tag").alias("_name")))
     code = F.substring_index(F.col("tag"), ":", 1)
     suffix = F.substring(F.col("tag"), F.length(code) + 1, 1 << 30)
     joined = df.withColumn("_code", code).withColumn("_suffix", suffix).join(
@@ -165,15 +166,9 @@ def prepare_packed(packed_feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- resolution
 
-def items_of(kind, payload, single_times):
-    return (F.when(kind == "list", list_items(payload))
-             .when(kind == "proxy", proxy_items(payload))
-             .otherwise(single_item(payload, single_times)))
-
-
 def resolve_tag_hits(prepared: DataFrame, id_mapping: DataFrame, run_time: datetime,
                      version: str | None = None, map_sources: list[str] | None = None,
-                     hot_keys: DataFrame | None = None, snapshot: DataFrame | None = None) -> DataFrame:
+                     snapshot: DataFrame | None = None) -> DataFrame:
     """Prepared rows to tag hits: one row per item and mapping match.
 
     Unmatched ids vanish, repeated mapping ids multiply rows, nothing is
@@ -183,15 +178,13 @@ def resolve_tag_hits(prepared: DataFrame, id_mapping: DataFrame, run_time: datet
     if snapshot is None:
         snapshot = mapping_snapshots(id_mapping, version, map_sources)
     rows = prepared.where(F.col("payload").isNotNull())
-    joined = resolve_keys(rows, snapshot, "inner", hot_keys)
+    joined = resolve_keys(rows, snapshot)
     idfa = F.coalesce(F.col("model_type") == "idfa", F.lit(False))
-    exploded = joined.select("*", F.explode(items_of(F.col("kind"), F.col("payload"),
-                                                     F.col("single_times"))).alias("it"))
-    return exploded.where(F.col("it.tag").isNotNull()).select(
+    exploded = joined.select("*", F.explode(pieces(F.col("kind"), F.col("payload"))).alias("piece"))
+    item = item_fields(F.col("kind"), F.col("piece"), F.col("single_times"))
+    return exploded.where(F.col("piece").isNotNull()).select(
         F.col("key").alias("id"),
-        F.col("it.tag").alias("tag"),
-        F.col("it.times").alias("times"),
-        F.col("it.merge_times").alias("merge_times"),
+        *[c.alias(n) for n, c in item.items()],
         F.when(idfa, F.lit("")).otherwise(F.col("m_value_md5_14")).alias("ieid"),
         F.when(idfa, F.col("m_value_md5_14")).otherwise(F.lit("")).alias("ifid"),
         F.col("m_pid").alias("pid"),

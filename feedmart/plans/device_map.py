@@ -3,14 +3,21 @@ advertising id of resolved devices."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import profiles as P
 from ..functions.devices import decode_device_id, device_info
 from ..operators import identity as I
+from ..operators import ledger as L
+from ..operators.joins import null_safe_join
+from ..sinks import overwrite_partitions, rewrite_table
 from ..sources import feeds
 from ..sources.tables import Tables
+from .device_tags import DEFAULT_RUN_TIME
+from .ledger import ledger_with_arrivals
 
 DEVICE_MAP_SOURCES = ("unicom", "henan_mobile", "hebei_mobile")
 
@@ -67,6 +74,26 @@ def device_map(spark: SparkSession, data_dir: str, load_day: str = "20240315", s
                          "ifid", *P.K)
 
 
+def run_device_map(spark: SparkSession, data_dir: str, out_dir: str, source: str, load_day: str, force: bool = False,
+                   run_time: datetime = DEFAULT_RUN_TIME, feedback_type: str = "device_map") -> dict:
+    """The daily device payload job of one source with its writes.
+
+    Overwrites the output partition of every raw partition not yet calculated (all with ``force``), also with no rows,
+    and records calculation and success in the run ledger.
+    """
+    raw = Tables(spark, data_dir)(P.profile(source).table).where(
+        (F.col("load_day") == load_day) & (F.col("source") == source)).select(*P.K).distinct()
+    ledger = ledger_with_arrivals(spark, data_dir, out_dir, raw, [source], load_day, run_time, feedback_type)
+    pending = L.pending_partitions(raw, ledger, feedback_type, force).cache()
+    partitions = [r.asDict() for r in pending.collect()]
+    if partitions:
+        rows = null_safe_join(device_map(spark, data_dir, load_day, source), F.broadcast(pending), list(P.K), "left_semi")
+        overwrite_partitions(rows, f"{out_dir}/device_map", P.K, partitions)
+        rewrite_table(L.record_outcomes(ledger, pending, pending, pending, feedback_type, run_time), f"{out_dir}/run_ledger")
+    pending.unpersist()
+    return {"partitions": len(partitions)}
+
+
 # unicom's device payloads of 2024-03-15 joined to its latest imei snapshot.
 DEVICE_MAP_SQL = """
 WITH p AS (

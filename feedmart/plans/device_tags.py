@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import profiles as P
+from ..operators import ledger as L
 from ..operators import tags as T
+from ..operators.identity import selected_versions
+from ..operators.joins import null_safe_join
+from ..sinks import overwrite_partitions, rewrite_table
+from ..sources import feeds
 from ..sources.tables import Tables
+from .ledger import ledger_with_arrivals
 
 DEFAULT_RUN_TIME = datetime(2024, 3, 16, 2, 0, tzinfo=timezone.utc)
 
@@ -21,25 +27,30 @@ def _day_scope(df: DataFrame, load_days, source=None) -> DataFrame:
     return out
 
 
-def prepared_for(tables: Tables, source: str, load_days) -> DataFrame:
-    """Prepared (still packed) rows of one source over some load days."""
-    prof = P.profile(source)
-    if prof.layout == P.PLAIN:
-        return T.prepare_plain(_day_scope(tables("tag_feed"), load_days, source))
-    if prof.layout == P.SCORED:
-        feed = _day_scope(tables("scored_feed"), load_days, source)
-        dictionary = _day_scope(tables("tag_dictionary"), load_days, source)
-        return T.prepare_scored(feed, dictionary)
-    if prof.layout == P.UNSCORED:
-        return T.prepare_unscored(_day_scope(tables("unscored_feed"), load_days, source))
-    return T.prepare_packed(_day_scope(tables("packed_feed"), load_days, source))
+def prepared_feeds(tables: Tables, load_days, sources=None) -> DataFrame:
+    """Prepared (still packed) rows of some sources, or of all, over some load days."""
+    wanted = {layout: [s for s in sources or P.SOURCE_LAYOUTS if P.profile(s).layout == layout]
+              for layout in (P.PLAIN, P.SCORED, P.UNSCORED, P.PACKED)}
+    out = None
+    for layout, names in wanted.items():
+        if not names:
+            continue
+        feed = _day_scope(tables(P.LAYOUT_TABLES[layout]), load_days).where(F.col("source").isin(names))
+        if layout == P.PLAIN:
+            rows = T.prepare_plain(feed)
+        elif layout == P.SCORED:
+            rows = T.prepare_scored(feed, _day_scope(tables("tag_dictionary"), load_days))
+        else:
+            rows = T.prepare_unscored(feed) if layout == P.UNSCORED else T.prepare_packed(feed)
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def tag_hits(tables: Tables, source: str, load_days, run_time: datetime = DEFAULT_RUN_TIME,
              version: str | None = None) -> DataFrame:
     """Tag hits of one source over the given load days."""
     prof = P.profile(source)
-    return T.resolve_tag_hits(prepared_for(tables, source, load_days), tables("id_mapping"),
+    return T.resolve_tag_hits(prepared_feeds(tables, load_days, [source]), tables("id_mapping"),
                               run_time, version, [prof.mapping_source])
 
 
@@ -47,15 +58,7 @@ def all_tag_hits(tables: Tables, load_days, run_time: datetime = DEFAULT_RUN_TIM
                  version: str | None = None) -> DataFrame:
     """Tag hits of every source over the given load days, in one plan with a single
     mapping join for all layouts."""
-    plain = T.prepare_plain(_day_scope(tables("tag_feed"), load_days))
-    scored = T.prepare_scored(_day_scope(tables("scored_feed"), load_days),
-                              _day_scope(tables("tag_dictionary"), load_days))
-    unscored = T.prepare_unscored(_day_scope(tables("unscored_feed"), load_days)
-                                  .where(F.col("source").isin(list(P.UNSCORED_SOURCES))))
-    packed = T.prepare_packed(_day_scope(tables("packed_feed"), load_days)
-                              .where(F.col("source").isin(list(P.PACKED_SOURCES))))
-    prepared = plain.unionByName(scored).unionByName(unscored).unionByName(packed)
-    return T.resolve_tag_hits(prepared, tables("id_mapping"), run_time, version)
+    return T.resolve_tag_hits(prepared_feeds(tables, load_days), tables("id_mapping"), run_time, version)
 
 
 def device_tags_plain(spark: SparkSession, data_dir: str, load_day: str = "20240315",
@@ -109,59 +112,54 @@ def daily_tag_results(spark: SparkSession, data_dir: str, load_day: str = "20240
     return all_tag_hits(Tables(spark, data_dir), [load_day], run_time, version)
 
 
-def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: str, load_day: str,
+def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: str | None, load_day: str,
                     force: bool = False, version: str | None = None, run_time: datetime = DEFAULT_RUN_TIME,
                     feedback_type: str = "tag_result") -> dict:
-    """The daily tag-resolution job of one source with its writes.
-
-    Registers the day's arrivals in the run ledger, reads only the raw
-    partitions that it has not yet marked as calculated for this target (all
-    with ``force``), fails when the id mapping
-    has no snapshot for the source or a scored partition has no dictionary,
-    overwrites each output partition of the tag-hit table under ``out_dir``
-    (emptying those without hits), and writes the ledger's next version with
-    the partitions marked calculated and succeeded.
-    """
-    from ..operators import ledger as L
-    from ..operators.identity import selected_versions
-    from ..operators.joins import null_safe_join
-    from ..session import checkpoint_root
-    from ..sinks import overwrite_partitions, read_latest, rewrite_table
-    from ..sources import feeds
+    """The daily tag-resolution job of one source, or of all (``source`` None), with its writes.
 
+    Records the day's arrivals in the run ledger, takes the raw partitions not yet calculated for this target (all
+    with ``force``), overwrites their output partitions below ``out_dir`` (emptying those without hits), and marks
+    them calculated and succeeded in the ledger's next version.
+
+    A partition is blocked when the id mapping has no snapshot for it, or when scored tags have no dictionary.  The
+    job of one source then fails before it writes.  The job of all sources leaves blocked partitions pending, does the
+    others, and returns the blocked ones.  Feeds that share a result source are written together, since an output
+    partition can hold rows of both.
+    """
     t = Tables(spark, data_dir)
-    prof = P.profile(source)
-    ledger_root = f"{out_dir}/run_ledger"
-    ledger = read_latest(spark, ledger_root)
-    if ledger is None:
-        ledger = t("run_ledger")
-    raw = _day_scope(t(prof.table), [load_day], source)
-    in_scope = (F.col("load_day") == load_day) & (F.col("feedback_type") == feedback_type)
-    registered = L.register_arrivals(ledger, raw, [source], load_day, run_time, feedback_type)
-    ledger = (ledger.where(~in_scope).select(*ledger.columns)
-              .unionByName(registered, allowMissingColumns=True).select(*ledger.columns))
-    checkpoint_root(spark)
-    ledger = ledger.checkpoint(eager=True)
-    pending = L.pending_partitions(raw, ledger, feedback_type, force).cache()
-    partitions = [r.asDict() for r in pending.collect()]
-    if not partitions:
+    sources = [source] if source else list(P.SOURCE_LAYOUTS)
+    arrived = None
+    for table in sorted({P.profile(s).table for s in sources}):
+        part = _day_scope(t(table), [load_day]).where(F.col("source").isin(sources)).select(*P.K).distinct()
+        arrived = part if arrived is None else arrived.unionByName(part)
+    ledger = ledger_with_arrivals(spark, data_dir, out_dir, arrived, sources, load_day, run_time, feedback_type)
+    pending = L.pending_partitions(arrived, ledger, feedback_type, force).cache()
+
+    snapshots = selected_versions(t("id_mapping"), version).select(F.col("source").alias("_source"), "id_type")
+    needs = pending.withColumn("_source", feeds.mapping_source(F.col("source"))).withColumn(
+        "id_type", feeds.id_type(F.col("model_type")))
+    unmapped = needs.join(snapshots, ["_source", "id_type"], "left_anti").select(*P.K)
+    scored = pending.where(F.col("source").isin(P.sources_of(P.SCORED)))
+    untranslated = T.missing_dictionaries(scored, _day_scope(t("tag_dictionary"), [load_day]))
+    reasons = {f"no id-mapping snapshot {version or ''}": unmapped, "no tag dictionary": untranslated}
+    blocked = {why: [tuple(r) for r in rows.collect()] for why, rows in reasons.items()}
+    if source and any(blocked.values()):
         pending.unpersist()
-        return {"partitions": 0}
-    if prof.layout == P.SCORED:
-        missing = T.missing_dictionaries(raw, _day_scope(t("tag_dictionary"), [load_day], source))
-        if missing.limit(1).count():
-            raise RuntimeError(f"no tag dictionary for some partitions of {source} on {load_day}")
-    todo = pending.withColumn("source", feeds.result_source(F.col("source")))
-    prepared = null_safe_join(prepared_for(t, source, [load_day]), todo, list(P.K), "left_semi")
-    snapshots = selected_versions(t("id_mapping"), version, [prof.mapping_source])
-    needed = prepared.select(F.col("map_source").alias("source"), "id_type").distinct()
-    unmapped = [tuple(r) for r in needed.join(snapshots, ["source", "id_type"], "left_anti").collect()]
-    if unmapped:
-        raise RuntimeError(f"no id-mapping snapshot {version or ''} for {unmapped}")
-    hits = T.resolve_tag_hits(prepared, t("id_mapping"), run_time, version, [prof.mapping_source])
-    out_parts = [{**p, "source": P.RESULT_SOURCE_ALIASES.get(p["source"], p["source"])} for p in partitions]
-    table = overwrite_partitions(hits, f"{out_dir}/tag_result", P.K, out_parts)
-    new_ledger = L.record_outcomes(ledger, pending, pending, pending, feedback_type, run_time)
-    ledger_path = rewrite_table(new_ledger, ledger_root)
+        raise RuntimeError("; ".join(f"{why} for {rows}" for why, rows in blocked.items() if rows))
+
+    stopped = [p for rows in blocked.values() for p in rows]
+    partitions = [r for r in pending.collect() if tuple(r) not in stopped]
+    result = {"partitions": len(partitions), "blocked": stopped}
+    if partitions:
+        done = spark.createDataFrame(partitions, pending.schema)
+        targets = done.withColumn("source", feeds.result_source(F.col("source"))).distinct()
+        written = {P.profile(p["source"]).result_source for p in partitions}
+        together = [s for s in P.SOURCE_LAYOUTS if P.profile(s).result_source in written]
+        prepared = null_safe_join(prepared_feeds(t, [load_day], together), F.broadcast(targets), list(P.K), "left_semi")
+        hits = T.resolve_tag_hits(prepared, t("id_mapping"), run_time, version)
+        result["table"] = overwrite_partitions(hits, f"{out_dir}/tag_result", P.K, [r.asDict() for r in targets.collect()])
+        ledger = L.record_outcomes(ledger, pending, done, done, feedback_type, run_time)
+    if partitions or not source:
+        result["ledger"] = rewrite_table(ledger, f"{out_dir}/run_ledger")
     pending.unpersist()
-    return {"partitions": len(partitions), "table": table, "ledger": ledger_path}
+    return result

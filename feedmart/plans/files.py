@@ -8,8 +8,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import utc_day_text
+from ..functions.dates import instant, shift_day, utc_day_text
 from ..operators.activity import merge_activity_ranges
+from ..sources import landing as L
 from ..sources import manifest as M
 from ..sources.tables import Tables
 
@@ -35,50 +36,48 @@ def new_files(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUT
     return M.new_files_since(_manifest(spark, data_dir), cutoff)
 
 
-def match_files(spark: SparkSession, data_dir: str, load_day: str = "20240315") -> DataFrame:
-    """Files the landing rules claim for a load day, labelled with source and model."""
-    return M.match_files(_manifest(spark, data_dir), load_day)
+def match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed files that a landing rule claims, labelled with source, model and load day."""
+    t = Tables(spark, data_dir)
+    return L.claimed_files(L.listed_files(t("file_manifest")), t("landing_rules")).select(
+        "path", "size", "modified", "listed_at", "rule_id", "source", "model_type", "scan_mode", "load_day")
 
 
-def derive_partition_keys(spark: SparkSession, data_dir: str, load_day: str = "20240315") -> DataFrame:
-    """Data day and version of each file claimed for a load day."""
-    return M.derive_partition_keys(match_files(spark, data_dir, load_day))
+def derive_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data day and version of every listed file that a landing rule claims."""
+    t = Tables(spark, data_dir)
+    return L.claimed_files(L.listed_files(t("file_manifest")), t("landing_rules")).select(
+        "path", "rule_id", "load_day", "source", "model_type", "day", "tag_limit_version")
 
 
-def pair_files(spark: SparkSession, data_dir: str,
-               result_regex: str = r"^shandong_tag_\d+_(\d{8})\.txt$",
-               dictionary_regex: str = r"^(\d{8})_tag_map\.txt$") -> DataFrame:
-    """Result files paired with the dictionary file of the same data day.
-
-    Both patterns are matched against the lower-cased file name; unpaired
-    result files, and dictionaries still being uploaded, are left out.
-    """
-    files = M.latest_listing(_manifest(spark, data_dir)).withColumn("source", M.path_source(F.col("path")))
-    return M.pair_files(files, result_regex, dictionary_regex)
+def pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result files with the dictionary file of the same data day; unpaired ones wait and are left out."""
+    t = Tables(spark, data_dir)
+    files = L.listed_files(t("file_manifest"))
+    return L.pair_files(L.claimed_files(files, t("landing_rules")), files).select(
+        "source", "model_type", "load_day", "data_day", "path", "dictionary_path")
 
 
 def file_batches(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """New, settled, rule-matched files grouped into one batch per source, model and load day."""
-    m = _manifest(spark, data_dir)
-    fresh = M.new_files_since(m, cutoff).select("path")
-    stable = M.stable_files(m).select("path")
-    # The load day stands in the path, so files of earlier load days that arrive late are matched too.
-    path_day = F.regexp_replace(F.regexp_extract("path", r"^/landing/[^/]+/(\d{4}-?\d{2}-?\d{2})", 1), "-", "")
-    days = fresh.select(path_day.alias("d")).where("d <> ''").distinct().orderBy("d").collect()
-    matched = None
-    for row in days:
-        part = M.match_files(m, row["d"])
-        matched = part if matched is None else matched.unionByName(part)
-    if matched is None:
-        return M.file_batches(m.limit(0).select("path", "size", F.lit("").alias("source"),
-                                                F.lit("").alias("model_type"), F.lit("").alias("load_day")))
-    files = matched.join(fresh, "path", "left_semi").join(stable, "path", "left_semi").dropDuplicates(["path"])
-    return M.file_batches(files)
-
-
-def land_feeds(spark: SparkSession, data_dir: str, load_day: str = "20240315", lookback_days: int = 7) -> DataFrame:
-    """The landing plan of a load day with a catch-up rescan of the previous days."""
-    return M.landing_plan(_manifest(spark, data_dir), load_day, lookback_days)
+    """Files, or pairs with their dictionary, that became ready at or after the cut-off, in hand-over batches."""
+    t = Tables(spark, data_dir)
+    ready = L.ready_files(t("file_manifest"), t("landing_rules"))
+    return L.file_batches(ready.where(F.col("ready_at") >= instant(cutoff)))
+
+
+def land_feeds(spark: SparkSession, data_dir: str, load_day: str = "20240315", lookback_days: int = 7,
+               cutoff: datetime | None = None) -> DataFrame:
+    """Files to land for a load day, with a catch-up rescan of the load days before it.
+
+    Files that were ready before the cut-off (default: the start of the first load day rescanned) count as handed
+    over.  Each file keeps its own load day.
+    """
+    t = Tables(spark, data_dir)
+    first = shift_day(load_day, -lookback_days)
+    since = cutoff or datetime.strptime(first, "%Y%m%d")
+    ready = L.ready_files(t("file_manifest"), t("landing_rules"))
+    return ready.where(F.col("load_day").between(first, load_day) & (F.col("ready_at") >= instant(since))).select(
+        "path", "size", "rule_id", "source", "model_type", "load_day", "day", "tag_limit_version", "dictionary_path")
 
 
 def upload_activity_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

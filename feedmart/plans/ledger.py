@@ -9,12 +9,30 @@ from pyspark.sql import functions as F
 
 from .. import profiles as P
 from ..operators import ledger as L
-from ..sinks import rewrite_table
+from ..session import checkpoint_root
+from ..sinks import read_latest, rewrite_table
 from ..sources.tables import Tables
 
 DEFAULT_NOW = datetime(2024, 3, 15, 12, 0, tzinfo=timezone.utc)
 
 
+def ledger_with_arrivals(spark: SparkSession, data_dir: str, out_dir: str, raw: DataFrame, sources: list[str],
+                         load_day: str, now: datetime, feedback_type: str, ledger: DataFrame | None = None) -> DataFrame:
+    """The whole run ledger after recording a load day's arrivals for one target.
+
+    Starts from ``ledger``, or else from the newest version below ``out_dir``, or else from the table of the data folder.
+    """
+    if ledger is None:
+        ledger = read_latest(spark, f"{out_dir}/run_ledger")
+    if ledger is None:
+        ledger = Tables(spark, data_dir)("run_ledger")
+    in_scope = (F.col("load_day") == load_day) & (F.col("feedback_type") == feedback_type)
+    registered = L.register_arrivals(ledger, raw, sources, load_day, now, feedback_type)
+    checkpoint_root(spark)
+    return (ledger.where(~in_scope).unionByName(registered, allowMissingColumns=True)
+            .select(*ledger.columns).checkpoint())
+
+
 def pending_partitions(spark: SparkSession, data_dir: str, load_day: str = "20240315",
                        feedback_type: str = "tag_result", force: bool = False) -> DataFrame:
     """Plain-feed partitions of a load day not yet calculated for a target."""

@@ -1,23 +1,17 @@
-"""File listings of the landing area: which files are new, settled, complete and
-where they land.
+"""File listings of the landing area: which files are new, settled and complete.
 
 A manifest has one row per file per listing: (path, size, modified, listed_at).
 Paths look like ``/landing/<source>/<load-day directory>/<batch>/[day=<day>/]<file>``.
-Rules (which files a source delivers, how their data day is found) are data,
-passed as lists of small dataclasses and turned into literal expressions, so
-a new carrier needs a new rule, not new code.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_day, instant, parse_day, shift_day, utc_day_text
+from ..functions.dates import instant
 
 
 def parent_dir(path: Column) -> Column:
@@ -75,173 +69,3 @@ def new_files_since(manifest: DataFrame, cutoff: datetime) -> DataFrame:
     """Paths first listed at or after the cut-off."""
     later = manifest.where(F.col("listed_at") >= instant(cutoff))
     return new_files(later, handed_over_before(manifest, cutoff))
-
-
-# ---------------------------------------------------------------- matching rules
-
-@dataclass(frozen=True)
-class FileRule:
-    """Which files of the landing area belong to a source and model.
-
-    ``pattern`` must match the whole path.  Placeholders: ``{load_day}``
-    (yyyyMMdd), ``{load_day_dash}`` (yyyy-MM-dd), ``{data_day}`` (any 8 digits),
-    ``{load_day_time1}`` (load day, '-', 6 digits) and ``{load_day_time2}``
-    (load day, 6 digits).  ``mode``: ``norm`` (directory named by the load
-    day), ``dt`` (timestamped directory of the load day) or ``nld`` (any
-    directory, file modified on the load day).
-    """
-
-    source: str
-    model_type: str
-    mode: str
-    pattern: str
-
-
-# Landing layout of the carriers' deliveries.
-DEFAULT_FILE_RULES = [
-    FileRule("anhui_mobile", "common", "norm", r"/landing/anhui_mobile/{load_day}/[^/]+/anhui_tag_\d+_{data_day}\.txt"),
-    FileRule("tianjin_mobile", "common", "norm", r"/landing/tianjin_mobile/{load_day}/[^/]+/tianjin_tag_\d+_{data_day}\.txt"),
-    FileRule("jiangsu_mobile", "common", "norm", r"/landing/jiangsu_mobile/{load_day}/[^/]+/jiangsu_tag_\d+_{data_day}\.txt"),
-    FileRule("henan_mobile", "common", "norm", r"/landing/henan_mobile/{load_day}/[^/]+/henan_tag_\d+_{data_day}\.txt"),
-    FileRule("shandong_mobile", "common", "norm", r"/landing/shandong_mobile/{load_day}/[^/]+/shandong_tag_\d+_{data_day}\.txt"),
-    FileRule("guangdong_mobile", "common", "norm", r"/landing/guangdong_mobile/{load_day}/[^/]+/guangdong_tag_\d+_{data_day}\.txt"),
-    FileRule("unicom", "common", "norm", r"/landing/unicom/{load_day}/[^/]+/feed_tag_mkt_common_cn_x_{data_day}_\d+\.txt"),
-    FileRule("unicom_proxy", "common", "norm", r"/landing/unicom_proxy/{load_day_dash}/[^/]+/proxy_\d+\.txt"),
-    FileRule("hebei_mobile", "common", "norm", r"/landing/hebei_mobile/{load_day}/[^/]+/day={data_day}/part_\d+\.json"),
-    FileRule("sichuan_mobile", "common", "norm", r"/landing/sichuan_mobile/{load_day}/[^/]+/day={data_day}/part_\d+\.json"),
-    FileRule("telecom", "common", "dt", r"/landing/telecom/{load_day_time2}/[^/]+/txt\.\d+_\d+\.txt"),
-]
-
-
-def rule_regex(pattern: str, load_day: str) -> str:
-    """A rule's whole-path regex for one load day."""
-    d = as_day(load_day)
-    subs = {"load_day": re.escape(load_day), "load_day_dash": d.strftime("%Y-%m-%d"),
-            "data_day": r"\d{8}", "load_day_time1": re.escape(load_day) + r"-\d{6}",
-            "load_day_time2": re.escape(load_day) + r"\d{6}"}
-    return "^" + pattern.format(**subs) + "$"
-
-
-def match_files(manifest: DataFrame, load_day: str, rules=DEFAULT_FILE_RULES) -> DataFrame:
-    """Latest listing of each file a rule claims for the load day, labelled with
-    the rule's source, model and mode.
-
-    Rules join on the source directory (an equi-join against a handful of
-    rows), then the rule's regex is tested; ``nld`` rules also require the file
-    to be modified on the load day.
-    """
-    spark = manifest.sparkSession
-    table = spark.createDataFrame([(r.source, r.model_type, r.mode, rule_regex(r.pattern, load_day)) for r in rules],
-                                  "rule_source string, model_type string, mode string, regex string")
-    files = latest_listing(manifest).withColumn("_src", path_source(F.col("path")))
-    j = files.join(F.broadcast(table), files["_src"] == table["rule_source"], "inner")
-    ok = F.expr("regexp_like(path, regex)")
-    ok = ok & ((F.col("mode") != "nld") | (utc_day_text(F.col("modified")) == load_day))
-    return (j.where(ok).select("path", "size", "modified", "listed_at", F.col("rule_source").alias("source"),
-                               "model_type", "mode", F.lit(load_day).alias("load_day")))
-
-
-# ---------------------------------------------------------------- partition keys
-
-@dataclass(frozen=True)
-class DayRule:
-    """How a source's files give their data day and version.
-
-    ``how``: ``token`` (the ``token``-th '_' token of the name without
-    extension, counted from 1; negative counts from the end), ``parent`` (the
-    ``day=`` directory) or ``offset`` (load day minus ``days``).  A token day
-    can be shifted by ``days`` back as well.  ``version_token`` optionally
-    names the token that carries the version.
-    """
-
-    source: str
-    how: str
-    token: int = -1
-    days: int = 0
-    version_token: int | None = None
-
-
-# Data-day rules of the carriers' deliveries.
-DEFAULT_DAY_RULES = [
-    DayRule("anhui_mobile", "token", -1), DayRule("tianjin_mobile", "token", -1),
-    DayRule("jiangsu_mobile", "token", -1), DayRule("henan_mobile", "token", -1),
-    DayRule("shandong_mobile", "token", -1), DayRule("guangdong_mobile", "token", -1, days=1),
-    DayRule("unicom", "token", 7), DayRule("unicom_proxy", "offset", days=2),
-    DayRule("hebei_mobile", "parent"), DayRule("sichuan_mobile", "parent"),
-    DayRule("telecom", "offset", days=1),
-]
-
-
-def _token(name_wo_ext: Column, n: int) -> Column:
-    parts = F.split(name_wo_ext, "_", -1)
-    idx = (F.size(parts) + F.lit(n)) if n < 0 else F.lit(n - 1)
-    return F.get(parts, idx)
-
-
-def derive_partition_keys(files: DataFrame, rules=DEFAULT_DAY_RULES) -> DataFrame:
-    """Adds ``day`` and ``tag_limit_version`` to labelled files (source, load_day, path)."""
-    stem = F.regexp_replace(file_name(F.col("path")), r"\..*$", "")
-    day = F.lit(None).cast("string")
-    version = F.lit("")
-    for r in reversed(rules):
-        if r.how == "token":
-            base = _token(stem, r.token)
-        elif r.how == "parent":
-            base = F.regexp_extract(F.col("path"), r"/day=(\d{8})/", 1)
-        else:
-            base = F.col("load_day")
-        shift = r.days if r.how in ("token", "offset") else 0
-        value = F.date_format(F.date_sub(parse_day(base), shift), "yyyyMMdd") if shift else \
-            F.date_format(parse_day(base), "yyyyMMdd")
-        day = F.when(F.col("source") == r.source, value).otherwise(day)
-        if r.version_token is not None:
-            version = F.when(F.col("source") == r.source, _token(stem, r.version_token)).otherwise(version)
-    return files.withColumn("day", day).withColumn("tag_limit_version", version)
-
-
-# ---------------------------------------------------------------- pairing and batches
-
-def pair_files(files: DataFrame, result_regex: str, dictionary_regex: str) -> DataFrame:
-    """Pairs each result file with the dictionary file of the same data day.
-
-    Both regexes capture the data day in group 1 and are matched against the
-    lower-cased file name.  Unpaired result files are left out (they wait for
-    their dictionary); a day with several dictionaries takes the smallest path.
-    """
-    name = F.lower(file_name(F.col("path")))
-    res = (files.where(name.rlike(result_regex))
-           .select("source", "path", F.regexp_extract(name, result_regex, 1).alias("pair_day")))
-    dic = (files.where(name.rlike(dictionary_regex))
-           .select(F.col("source").alias("_s"), F.col("path").alias("_dp"),
-                   F.regexp_extract(name, dictionary_regex, 1).alias("_d"))
-           .groupBy("_s", "_d").agg(F.min("_dp").alias("dictionary_path")))
-    return (res.join(dic, (res["source"] == dic["_s"]) & (res["pair_day"] == dic["_d"]), "inner")
-            .select("source", "pair_day", "path", "dictionary_path"))
-
-
-def file_batches(files: DataFrame, keys=("source", "model_type", "load_day")) -> DataFrame:
-    """One hand-over batch per source, model and load day: sorted paths, count, bytes."""
-    return (files.groupBy(*keys).agg(F.sort_array(F.collect_list("path")).alias("paths"),
-                                     F.count(F.lit(1)).alias("n_files"),
-                                     F.sum("size").alias("bytes")))
-
-
-def landing_plan(manifest: DataFrame, load_day: str, lookback_days: int = 7, rules=DEFAULT_FILE_RULES,
-                 day_rules=DEFAULT_DAY_RULES, handed_over: DataFrame | None = None) -> DataFrame:
-    """Files to land for a load day and, in catch-up mode, the previous load days.
-
-    A file lands when a rule claims it, it has settled (stable), and it has not
-    been handed over yet.  Each file keeps its own load day; the data day and
-    version come from the day rules.
-    """
-    days = [shift_day(load_day, -i) for i in range(lookback_days + 1)]
-    matched = None
-    for d in days:
-        m = match_files(manifest, d, rules)
-        matched = m if matched is None else matched.unionByName(m)
-    settled = stable_files(manifest).select("path")
-    plan = matched.join(settled, "path", "left_semi")
-    if handed_over is not None:
-        plan = plan.join(handed_over.select("path"), "path", "left_anti")
-    return derive_partition_keys(plan, day_rules).select(
-        "path", "size", "source", "model_type", "load_day", "day", "tag_limit_version", "mode")

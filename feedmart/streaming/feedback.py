@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from .. import profiles as P
 from ..operators import tags as T
-from ..operators.identity import selected_versions
+from ..operators.identity import selected_versions, snapshot_rows
 from ..plans.device_tags import DEFAULT_RUN_TIME
 from ..plans.tag_hits_sql import HITS_SELECT, PLAIN_ITEMS_CTE, SNAPSHOT_CTE
 from ..session import scratch_path
+from ..sinks import table_exists
 from ..sources.tables import Tables
 
 
@@ -92,26 +93,24 @@ def stream_partition_counts(spark: SparkSession, feed_path: str, state_dir: str,
     return j.select(*[r[k] for k in P.K], r["rows"], F.coalesce(i["ids"], F.lit(0)).cast("bigint").alias("ids"))
 
 
-def pinned_versions(id_mapping: DataFrame) -> dict:
-    """The mapping version of every (id_type, source), fixed when a stream starts."""
-    return {(r["id_type"], r["source"]): r["version"] for r in selected_versions(id_mapping).collect()}
+def stored_pins(spark: SparkSession, id_mapping: DataFrame, path: str) -> list[tuple[str, str, str]]:
+    """The (id_type, source, version) names a stream resolves against, chosen at its first start and kept at ``path``."""
+    if not table_exists(spark, f"{path}/_SUCCESS"):
+        selected_versions(id_mapping).coalesce(1).write.mode("overwrite").parquet(path)
+    return [tuple(r) for r in spark.read.parquet(path).select("id_type", "source", "version").collect()]
 
 
 def stream_feedback(spark: SparkSession, feed_path: str, mapping_path: str, out_dir: str,
                     run_time: datetime = DEFAULT_RUN_TIME, files_per_trigger: int | None = None) -> DataFrame:
     """Streams plain-feed files into the partitioned tag-hit table under ``out_dir``.
 
-    Mapping versions are pinned when the stream starts; each micro-batch is
+    Mapping versions are pinned at the first start and kept across restarts; each micro-batch is
     resolved against those snapshots and appended as its own batch folder,
     partitioned by the result key.  Returns the table as read back.
     """
     schema = spark.read.parquet(feed_path).schema
     mapping = spark.read.parquet(mapping_path)
-    pins = pinned_versions(mapping)
-    cond = F.lit(False)
-    for (id_type, source), version in pins.items():
-        cond = cond | ((F.col("id_type") == id_type) & (F.col("source") == source) & (F.col("version") == version))
-    snapshot = mapping.where(cond)
+    snapshot = snapshot_rows(mapping, stored_pins(spark, mapping, f"{out_dir}/mapping_versions"))
     table = f"{out_dir}/tag_result"
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from feedmart.functions import crypto
 from feedmart.functions.devices import decode_device_id, device_info
 from feedmart.functions.imei import complete_imei
-from feedmart.functions.items import list_items, proxy_items
+from feedmart.functions.items import item_fields, pieces
 from feedmart.operators import audit as A
 from feedmart.operators import billing as B
 from feedmart.operators.activity import merge_activity_ranges
-from feedmart.operators.joins import salted_join
+from feedmart.operators.identity import MAPPING_COLUMNS, resolve_keys
 from feedmart.operators.tags import explode_stat_items
 from feedmart.operators.taxonomy import normalize_catalog
 from feedmart.sources.gateway import decode_records
@@ -23,21 +23,22 @@ from feedmart.plans.device_map import device_payloads
 K = ["load_day", "source", "model_type", "day"]
 
 
-def items(spark, fn, text):
+def items(spark, kind, text):
     df = spark.createDataFrame([(text,)], "t string")
-    return sorted((r.tag, r.times, r.merge_times) for r in
-                  df.select(F.explode(fn(F.col("t"))).alias("i")).select("i.*").collect())
+    fields = item_fields(F.lit(kind), F.col("p"), F.lit(None).cast("int"))
+    rows = df.select(F.explode(pieces(F.lit(kind), F.col("t"))).alias("p")).select(*[c.alias(n) for n, c in fields.items()])
+    return sorted(tuple(r) for r in rows.collect())
 
 
 def test_tag_list_items(spark):
-    assert items(spark, list_items, 'a:2.5:7,"b",c:x') == sorted([("a", 3, 7), ("b", 1, 1), ("c", None, 1)])
-    assert items(spark, list_items, "a:1,") == sorted([("a", 1, 1), ("", 1, 1)])
-    assert items(spark, list_items, None) == []
+    assert items(spark, "list", 'a:2.5:7,"b",c:x') == sorted([("a", 3, 7), ("b", 1, 1), ("c", None, 1)])
+    assert items(spark, "list", "a:1,") == sorted([("a", 1, 1), ("", 1, 1)])
+    assert items(spark, "list", None) == []
 
 
 def test_proxy_items(spark):
-    assert items(spark, proxy_items, "a:4:9#,b#") == sorted([("a", 4, 4), ("b", 1, 1)])
-    assert items(spark, proxy_items, "a:4.5") == [("a", 4, 4)]
+    assert items(spark, "proxy", "a:4:9#,b#") == sorted([("a", 4, 4), ("b", 1, 1)])
+    assert items(spark, "proxy", "a:4.5") == [("a", 4, 4)]
 
 
 def test_stat_items_remove_redelivered_rows(spark):
@@ -209,12 +210,22 @@ def test_gateway_int_fields_and_stop(spark):
     assert out == [(0, 12, 3), (1, None, 4)]
 
 
-def test_salted_join_equals_plain_join(spark):
-    left = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), (None, 2)], "k string, v int")
-    right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c")], "rk string, w string")
-    hot = spark.createDataFrame([("hot",)], "hot_key string")
-    salted = salted_join(left, right, [("k", "rk")], "inner", hot_keys=hot, salts=8)
-    plain = left.join(right, left["k"] == right["rk"], "inner")
-    assert sorted(salted.select("k", "v", "w").collect()) == sorted(plain.select("k", "v", "w").collect())
-    anti = salted_join(left, right, [("k", "rk")], "left_anti", hot_keys=hot, salts=8)
-    assert sorted(anti.select("k", "v").collect()) == sorted(left.join(right, left["k"] == right["rk"], "left_anti").collect())
+def test_join_splits_a_hot_device_id(spark):
+    feed = spark.range(40_000).select(
+        F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), "id")).alias("key"),
+        F.lit("unicom").alias("map_source"), F.lit("imei").alias("id_type"), F.sha2(F.col("id").cast("string"), 512).alias("v"))
+    mapping = feed.select(F.col("key").alias("id"), F.lit("unicom").alias("source"), F.lit("imei").alias("id_type")).distinct()
+    snapshot = mapping.select(*[F.col(c) if c in mapping.columns else F.lit("x").alias(c) for c in MAPPING_COLUMNS])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = resolve_keys(feed.repartition(8), snapshot)
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

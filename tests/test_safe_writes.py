@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import shift_day
 from feedmart.operators import ledger as L
 from feedmart.operators import reports
-from feedmart.plans import billing, device_tags, files, monitor
+from feedmart.plans import billing, device_map, device_tags, monitor
 from feedmart.sinks import read_latest, rewrite_table, upsert_table
-from feedmart.sources import manifest as M
+from feedmart.streaming.feedback import stored_pins
 
 NOW = datetime(2024, 3, 18, 12)
 
@@ -94,20 +94,32 @@ def test_distinct_estimates_keep_their_limits(spark, medium_dir, query, exact_ke
     assert errors.max() <= 0.10 and (errors <= 0.05).mean() >= 0.99
 
 
-def test_unicom_files_get_their_day(spark):
-    path = "/landing/unicom/20240315/x/feed_tag_mkt_common_cn_x_20240313_7.txt"
-    listed = spark.createDataFrame([(path, 10, NOW, NOW)], "path string, size long, modified timestamp, listed_at timestamp")
-    keyed = M.derive_partition_keys(M.match_files(listed, "20240315"))
-    assert [(r.source, r.day) for r in keyed.collect()] == [("unicom", "20240313")]
-
-
-def test_late_files_are_handed_over(spark, medium_dir):
-    listed = spark.read.parquet(f"{medium_dir}/file_manifest.parquet")
-    fresh = M.new_files_since(listed, files.DEFAULT_CUTOFF).join(M.stable_files(listed).select("path"), "path", "left_semi")
-    claimed = None
-    for (day,) in listed.select(F.regexp_replace(F.regexp_extract(
-            "path", r"/(\d{4}-?\d\d-?\d\d)", 1), "-", "")).distinct().collect():
-        part = M.match_files(listed, day).select("path") if day else None
-        claimed = part if claimed is None else claimed.unionByName(part) if part is not None else claimed
-    expected = fresh.join(claimed, "path", "left_semi").select("path").distinct().count()
-    assert files.file_batches(spark, medium_dir).agg(F.sum("n_files")).first()[0] == expected
+def test_job_of_all_sources_equals_the_query(spark, medium_dir, scratch_dir):
+    done = device_tags.run_device_tags(spark, medium_dir, scratch_dir, None, "20240318", force=True)
+    blocked = {tuple(p) for p in done["blocked"]}
+    schema = device_tags.daily_tag_results(spark, medium_dir, "20240318").schema
+    written = spark.read.schema(schema).parquet(f"{scratch_dir}/tag_result")
+    query = device_tags.daily_tag_results(spark, medium_dir, "20240318")
+    for load_day, source, model, day in blocked:
+        query = query.where(~((F.col("source") == source) & F.col("model_type").eqNullSafe(F.lit(model)) & (F.col("day") == day)))
+    assert written.count() == query.count() > 0
+    assert written.drop("model_type").exceptAll(query.drop("model_type")).count() == 0
+    ledger = read_latest(spark, f"{scratch_dir}/run_ledger").where(
+        "load_day = '20240318' AND feedback_type = 'tag_result' AND row_type = 1 AND cal_last_time = timestamp'2024-03-16 02:00:00'")
+    assert ledger.where("succeeded = 1").count() > 0
+
+
+def test_device_map_job_equals_the_query(spark, medium_dir, scratch_dir):
+    done = device_map.run_device_map(spark, medium_dir, scratch_dir, "unicom", "20240318")
+    query = device_map.device_map(spark, medium_dir, "20240318", "unicom")
+    written = spark.read.parquet(f"{scratch_dir}/device_map")
+    assert done["partitions"] > 0 and written.count() == query.count() > 0
+    again = device_map.run_device_map(spark, medium_dir, scratch_dir, "unicom", "20240318")
+    assert again["partitions"] < done["partitions"]
+
+
+def test_stream_keeps_its_mapping_versions(spark, scratch_dir):
+    old = spark.createDataFrame([("imei", "unicom", "1")], "id_type string, source string, version string")
+    new = old.unionByName(old.withColumn("version", F.lit("2")))
+    assert stored_pins(spark, old, f"{scratch_dir}/pins") == [("imei", "unicom", "1")]
+    assert stored_pins(spark, new, f"{scratch_dir}/pins") == [("imei", "unicom", "1")]
