@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.storage import broadcast_if_small, stored
+from feedmart.llm.storage import BROADCAST_BYTES, broadcast_if_small, stored
 
 BLOCK = 64
 
@@ -85,6 +85,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2,
     dropped = lines.select("doc_id", "line_no", "id").join(broadcast_if_small(gone, 40), "id").filter(
         F.col("near") | (place != F.col("first"))).groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
     dropped = stored(spark, dropped, "dropped-lines").withColumnRenamed("doc_id", "dropped_from")
+    # Whole texts are only shuffled when the line numbers don't fit a broadcast.
+    size = dropped.agg(F.sum(F.size("dropped") * 4 + 48)).first()[0] or 0
+    dropped = F.broadcast(dropped) if size <= BROADCAST_BYTES else dropped
 
     docs = docs.drop("removed_lines")
     joined = docs.select(F.struct("*").alias("doc")).join(dropped, F.col("doc.doc_id") == F.col("dropped_from"), "left")
