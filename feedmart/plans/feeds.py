@@ -75,6 +75,14 @@ def translated_scored_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.translate_daily(t("scored_feed"), t("tag_dictionary"))
 
 
+def translate_tags_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered tag of the plain feed under its name in the source's static dictionary, NULL without one."""
+    t = Tables(spark, data_dir)
+    tags = normalized_feedback(spark, data_dir).select("id", F.explode(F.split("tag_list", ",", -1)).alias("tag"), *P.K)
+    return T.translate_static(tags, t("static_dictionary").select("source", F.col("code").alias("tag_new"),
+                                                                  F.col("name").alias("tag")))
+
+
 def missing_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored-feed partitions without a tag dictionary."""
     t = Tables(spark, data_dir)

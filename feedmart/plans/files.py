@@ -36,6 +36,15 @@ def new_files(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUT
     return M.new_files_since(_manifest(spark, data_dir), cutoff)
 
 
+def _landing_area(t: Tables) -> DataFrame:
+    """The listings, and delivered files that no listing holds, as listed when they were modified."""
+    listed = t("file_manifest")
+    texts = t("delivered_lines").groupBy("path").agg(
+        F.sum(F.octet_length("line") + 1).alias("size"), F.max("modified").alias("modified"))
+    unlisted = texts.join(listed.select("path"), "path", "left_anti").withColumn("listed_at", F.col("modified"))
+    return listed.unionByName(unlisted)
+
+
 def match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed files that a landing rule claims, labelled with source, model and load day."""
     t = Tables(spark, data_dir)
@@ -53,7 +62,7 @@ def derive_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result files with the dictionary file of the same data day; unpaired ones wait and are left out."""
     t = Tables(spark, data_dir)
-    files = L.listed_files(t("file_manifest"))
+    files = L.listed_files(_landing_area(t))
     return L.pair_files(L.claimed_files(files, t("landing_rules")), files).select(
         "source", "model_type", "load_day", "data_day", "path", "dictionary_path")
 
@@ -61,7 +70,7 @@ def pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_batches(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Files, or pairs with their dictionary, that became ready at or after the cut-off, in hand-over batches."""
     t = Tables(spark, data_dir)
-    ready = L.ready_files(t("file_manifest"), t("landing_rules"))
+    ready = L.ready_files(_landing_area(t), t("landing_rules"))
     return L.file_batches(ready.where(F.col("ready_at") >= instant(cutoff)))
 
 
@@ -75,7 +84,7 @@ def land_feeds(spark: SparkSession, data_dir: str, load_day: str = "20240315", l
     t = Tables(spark, data_dir)
     first = shift_day(load_day, -lookback_days)
     since = cutoff or datetime.strptime(first, "%Y%m%d")
-    ready = L.ready_files(t("file_manifest"), t("landing_rules"))
+    ready = L.ready_files(_landing_area(t), t("landing_rules"))
     return ready.where(F.col("load_day").between(first, load_day) & (F.col("ready_at") >= instant(since))).select(
         "path", "size", "rule_id", "source", "model_type", "load_day", "day", "tag_limit_version", "dictionary_path")
 

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedmart.operators.tags import translate_static
 from feedmart.plans import landing as jobs
 from feedmart.sources import landing as L
 
@@ -117,3 +118,12 @@ def test_one_host_version_is_current(spark, small_dir, scratch_dir):
     jobs.run_dimension(spark, small_dir, scratch_dir)
     assert sorted(spark.table("current_hosts").collect()) == sorted(found.collect())
     assert found.where("host = '' OR host <> trim(host) OR version <> '20240301.1000'").count() == 0
+
+
+def test_static_names_keep_the_suffix(spark):
+    keys = "20240315 AS load_day, 'unicom' AS source"
+    tags = spark.sql(f"SELECT {keys}, explode(array('A1:3', 'B2', 'C3:1', '')) AS tag")
+    names = spark.createDataFrame([("unicom", "A1", "cars"), ("unicom", "B2", "bikes"), ("unicom", "C3", None),
+                                   ("telecom", "C3", "ships")], "source string, tag_new string, tag string")
+    assert {(r.code, r.tag) for r in translate_static(tags, names).collect()} == {
+        ("A1", "cars:3"), ("B2", "bikes"), ("C3", None), ("", None)}
