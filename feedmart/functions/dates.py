@@ -58,6 +58,11 @@ def shift_day(text: str, days: int) -> str:
     return (as_day(text) + timedelta(days=days)).strftime("%Y%m%d")
 
 
+def day_range(start: str, end: str) -> list[str]:
+    """All ``yyyyMMdd`` days from ``start`` to ``end``, both included."""
+    return [shift_day(start, n) for n in range((as_day(end) - as_day(start)).days + 1)]
+
+
 def month_start(text: str) -> str:
     return text[:6] + "01"
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import profiles as P
+from ..functions.dates import day_range
 from ..operators import ledger as L
 from ..operators import tags as T
 from ..operators.identity import selected_versions
@@ -27,8 +28,11 @@ def _day_scope(df: DataFrame, load_days, source=None) -> DataFrame:
     return out
 
 
-def prepared_feeds(tables: Tables, load_days, sources=None) -> DataFrame:
-    """Prepared (still packed) rows of some sources, or of all, over some load days."""
+def prepared_feeds(tables: Tables, load_days, sources=None, translated_only: bool = False) -> DataFrame:
+    """Prepared (still packed) rows of some sources, or of all, over some load days.
+
+    ``translated_only`` leaves out scored partitions that have no tag dictionary.
+    """
     wanted = {layout: [s for s in sources or P.SOURCE_LAYOUTS if P.profile(s).layout == layout]
               for layout in (P.PLAIN, P.SCORED, P.UNSCORED, P.PACKED)}
     out = None
@@ -39,7 +43,10 @@ def prepared_feeds(tables: Tables, load_days, sources=None) -> DataFrame:
         if layout == P.PLAIN:
             rows = T.prepare_plain(feed)
         elif layout == P.SCORED:
-            rows = T.prepare_scored(feed, _day_scope(tables("tag_dictionary"), load_days))
+            dictionary = _day_scope(tables("tag_dictionary"), load_days)
+            if translated_only:
+                feed = feed.join(T.missing_dictionaries(feed, dictionary), P.K, "left_anti")
+            rows = T.prepare_scored(feed, dictionary)
         else:
             rows = T.prepare_unscored(feed) if layout == P.UNSCORED else T.prepare_packed(feed)
         out = rows if out is None else out.unionByName(rows)
@@ -55,10 +62,11 @@ def tag_hits(tables: Tables, source: str, load_days, run_time: datetime = DEFAUL
 
 
 def all_tag_hits(tables: Tables, load_days, run_time: datetime = DEFAULT_RUN_TIME,
-                 version: str | None = None) -> DataFrame:
+                 version: str | None = None, translated_only: bool = False) -> DataFrame:
     """Tag hits of every source over the given load days, in one plan with a single
     mapping join for all layouts."""
-    return T.resolve_tag_hits(prepared_feeds(tables, load_days), tables("id_mapping"), run_time, version)
+    prepared = prepared_feeds(tables, load_days, translated_only=translated_only)
+    return T.resolve_tag_hits(prepared, tables("id_mapping"), run_time, version)
 
 
 def device_tags_plain(spark: SparkSession, data_dir: str, load_day: str = "20240315",
@@ -114,7 +122,7 @@ def daily_tag_results(spark: SparkSession, data_dir: str, load_day: str = "20240
 
 def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: str | None, load_day: str,
                     force: bool = False, version: str | None = None, run_time: datetime = DEFAULT_RUN_TIME,
-                    feedback_type: str = "tag_result") -> dict:
+                    feedback_type: str = "tag_result", unmapped_as_empty: bool = False) -> dict:
     """The daily tag-resolution job of one source, or of all (``source`` None), with its writes.
 
     Records the day's arrivals in the run ledger, takes the raw partitions not yet calculated for this target (all
@@ -123,7 +131,8 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
 
     A partition is blocked when the id mapping has no snapshot for it, or when scored tags have no dictionary.  The
     job of one source then fails before it writes.  The job of all sources leaves blocked partitions pending, does the
-    others, and returns the blocked ones.  Feeds that share a result source are written together, since an output
+    others, and returns the blocked ones.  With ``unmapped_as_empty`` a partition without a snapshot isn't blocked but
+    has no hits.  Feeds that share a result source are written together, since an output
     partition can hold rows of both.
     """
     t = Tables(spark, data_dir)
@@ -141,7 +150,9 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
     unmapped = needs.join(snapshots, ["_source", "id_type"], "left_anti").select(*P.K)
     scored = pending.where(F.col("source").isin(P.sources_of(P.SCORED)))
     untranslated = T.missing_dictionaries(scored, _day_scope(t("tag_dictionary"), [load_day]))
-    reasons = {f"no id-mapping snapshot {version or ''}": unmapped, "no tag dictionary": untranslated}
+    reasons = {"no tag dictionary": untranslated}
+    if not unmapped_as_empty:
+        reasons[f"no id-mapping snapshot {version or ''}"] = unmapped
     blocked = {why: [tuple(r) for r in rows.collect()] for why, rows in reasons.items()}
     if source and any(blocked.values()):
         pending.unpersist()
@@ -163,3 +174,33 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
         result["ledger"] = rewrite_table(ledger, f"{out_dir}/run_ledger")
     pending.unpersist()
     return result
+
+
+def backfill_tag_results(spark: SparkSession, data_dir: str, start: str = "20240310", end: str = "20240315",
+                         old: str = "20240201", new: str = "20240301") -> DataFrame:
+    """What a new id-mapping version changes in the tag results of a range of load days.
+
+    Hits and distinct ids per partition, once with all mappings pinned to ``old`` and once to ``new``.  A feed
+    without a pinned snapshot resolves nothing; scored partitions without a tag dictionary are left out.
+    """
+    t = Tables(spark, data_dir)
+    names, sides = ["old_hits", "new_hits", "old_ids", "new_ids"], None
+    for side, version in (("old", old), ("new", new)):
+        hits = all_tag_hits(t, day_range(start, end), version=version, translated_only=True)
+        found = {f"{side}_hits": F.count(F.lit(1)), f"{side}_ids": F.count_distinct("id")}
+        counts = hits.groupBy(*P.K).agg(*(found.get(n, F.lit(0)).cast("bigint").alias(n) for n in names))
+        sides = counts if sides is None else sides.unionByName(counts)
+    return sides.groupBy(*P.K).agg(*(F.sum(n).alias(n) for n in names))
+
+
+def run_backfill(spark: SparkSession, data_dir: str, out_dir: str, start: str = "20240310", end: str = "20240315",
+                 version: str = "20240301", run_time: datetime = DEFAULT_RUN_TIME) -> list[dict]:
+    """Recalculate the tag results of a range of load days with one id-mapping version.
+
+    Runs the daily job of all sources for each load day, also over partitions calculated before.  Fails before it
+    writes anything when the id mapping has no rows of ``version``.
+    """
+    if Tables(spark, data_dir)("id_mapping").where(F.col("version") == version).isEmpty():
+        raise RuntimeError(f"no id-mapping snapshot {version}")
+    return [run_device_tags(spark, data_dir, out_dir, None, day, force=True, version=version, run_time=run_time,
+                            unmapped_as_empty=True) for day in day_range(start, end)]
