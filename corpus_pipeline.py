@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; those of which nothing is left go, empty ones stay as they are."""
     cleaned = line_dedup.without_repeated_lines(spark, docs)
-    cleaned = cleaned.filter("removed_lines = 0 OR trim(text) <> ''")
+    cleaned = cleaned.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -35,15 +35,20 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, line_no, line, id) of all lines that are long enough to take part."""
+def lines_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line, id) of all lines that aren't blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    return lines.filter(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
 def near_lines(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
-    """(id) of the lines that have an earlier, different line within ``edits`` edits."""
-    keyed = lines.select("*", F.explode(segment_keys(F.col("line"), F.char_length("line"), edits)).alias("k")).select(
+    """(id) of the lines that have an earlier, different line within ``edits`` edits.
+
+    Lines of up to 2 * ``edits`` characters take no part: the edits could replace half of them,
+    and a line shorter by ``edits`` would not fill its segments.
+    """
+    long_enough = lines.filter(F.char_length("line") > 2 * edits)
+    keyed = long_enough.select("*", F.explode(segment_keys(F.col("line"), F.char_length("line"), edits)).alias("k")).select(
         "doc_id", "line_no", "line", "id", "k.key", "k.own")
     shared = keyed.groupBy("key").agg(
         F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("own"))
@@ -67,16 +72,16 @@ def near_lines(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
     return pairs.select(later.alias("id")).distinct()
 
 
-def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number in ``removed_lines``.
 
-    A line goes if it equals an earlier one, or if an earlier line lies within
-    ``edits`` edits; lines come in the order of doc_id and place.  Lines of fewer than ``min_chars``
-    characters always stay.  All rows and columns are kept (an input column
+    A line goes if it equals an earlier one, or if it and an earlier line have more than 2 * ``edits``
+    characters and lie within ``edits`` edits; lines come in the order of doc_id and place.  Blank lines
+    always stay.  All rows and columns are kept (an input column
     removed_lines is replaced): a document whose lines all go has an empty text, and a NULL text
     stays NULL.  Rows that repeat a doc_id count as one document.
     """
-    lines = lines_of(docs, min_chars)
+    lines = lines_of(docs)
     repeated = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     near = near_lines(spark, lines, edits).select("id", F.lit(True).alias("near"))
     gone = stored(spark, repeated.filter("n > 1").select("id", "first").join(near, "id", "full"), "repeated-lines")

@@ -59,7 +59,7 @@ def test_directory_splits_overfull_buckets():
 def test_near_lines_match_brute_force(spark):
     base = "the quick brown fox jumps over the lazy dog near the river bank"
     lines = [base, base.replace("quick", "quack"), base[:-2], "X" + base + "Y", base + "!!!", base.replace("fox", "cat"),
-             base, "short", "short", base[1:]]
+             base, "short", "short", base[1:], "", "shirt", "No.", "Yes", "No.", " ", "", "a line of text", "a line of test"]
     texts = ["\n".join(lines[:4]), "\n".join(lines[4:]), None, ""]
 
     def distance(a, b):
@@ -70,7 +70,10 @@ def test_near_lines_match_brute_force(spark):
                 row[j] = min(old[j] + 1, row[j - 1] + 1, old[j - 1] + (x != y))
         return row[-1]
 
-    kept = [x for i, x in enumerate(lines) if len(x) < 40 or all(distance(x, y) > 2 for y in lines[:i])]
+    def repeats(x, y):
+        return x == y or min(len(x), len(y)) > 4 and distance(x, y) <= 2
+
+    kept = [x for i, x in enumerate(lines) if not x.strip() or not any(repeats(x, y) for y in lines[:i])]
     found = line_dedup.without_repeated_lines(spark, docs_of(spark, texts)).orderBy("doc_id").collect()
     assert [x for r in found[:2] for x in r.text.split("\n")] == kept
     assert (found[2].text, found[3].text, found[2].removed_lines) == (None, "", 0)
