@@ -17,7 +17,9 @@ STAND_INS = {
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xDF, 0x100)))
 SIZE = len(LETTERS) + 1  # 0 stands for whatever is no letter
 # What the channel charges, in nats.
-SWAPPED, SEPARATOR, LOST, REPEATED = 1.0, 1.0, 8.0, 3.0
+SWAPPED, SEPARATOR, LOST, REPEATED, JOINED = 1.0, 1.0, 8.0, 3.0, 2.0
+# Stand-ins that are more often punctuation at the end or the start of a word.
+CLOSING, OPENING, OPENED = "!|", "(", 2.0
 
 
 def letter_table() -> np.ndarray:
@@ -59,25 +61,54 @@ class Restorer:
         self.cost = (-log_probability).tolist()
         self.number = {letter: i for i, letter in enumerate(LETTERS, 1)}
 
-    def __call__(self, word: str) -> str:
-        """Viterbi search: signs become letters or vanish, repeated letters may fold into one.
+    def __call__(self, text: str) -> str:
+        """Viterbi search: signs become letters or vanish, repeated letters may fold into one, spaces end a word or vanish.
 
-        ``word`` is in lower case.
+        ``text`` is in lower case: a word, or pieces of words with single spaces between them.
         """
-        paths = {(0, 0): (0.0, "")}
-        for sign in word:
-            letters = sign if sign in self.number else STAND_INS.get(sign, "")
-            swapped = 0.0 if sign in self.number else SWAPPED
-            found: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
-                steps = [((b, n), cost + swapped + self.cost[(a * SIZE + b) * SIZE + n], text + letter)
-                         for letter in letters for n in (self.number[letter],)]
-                if sign not in self.number:
-                    steps.append(((a, b), cost + (LOST if letters else SEPARATOR), text))
-                if text and text[-1] in letters:
-                    steps.append(((a, b), cost + REPEATED + swapped, text))
+        size, charge = SIZE, self.cost
+        # Each path is its cost and its letters, last one first: (letter, (letter before, ...)).
+        paths = {(0, 0): (0.0, ("", None))}
+        at_end, ends = True, []
+        for sign in reversed(text):
+            at_end = sign == " " or at_end and sign in CLOSING
+            ends.append(at_end)
+        before = " "
+        for sign, at_end in zip(text, reversed(ends)):
+            plain = sign in self.number
+            letters = sign if plain else STAND_INS.get(sign, "")
+            swapped = 0.0 if plain else SWAPPED
+            lost = LOST if letters else SEPARATOR
+            if at_end:
+                lost = SEPARATOR
+            elif sign in OPENING and before == " ":
+                lost = OPENED
+            before = sign
+            found: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, read) in paths.items():
+                last = read[0]
+                steps = []
+                for letter in letters:
+                    n = self.number[letter]
+                    steps.append(((b, n), cost + swapped + charge[(a * size + b) * size + n], (letter, read)))
+                if sign == " ":
+                    if last in ("", " "):
+                        steps.append(((a, b), cost, read))
+                    else:
+                        steps.append(((b, 0), cost + charge[(a * size + b) * size], (" ", read)))
+                        steps.append(((a, b), cost + JOINED, read))
+                elif not plain:
+                    steps.append(((a, b), cost + lost, read))
+                if last and last in letters:
+                    steps.append(((a, b), cost + REPEATED + swapped, read))
                 for state, total, result in steps:
                     if state not in found or total < found[state][0]:
                         found[state] = total, result
             paths = found
-        return min((cost + self.cost[(a * SIZE + b) * SIZE], text) for (a, b), (cost, text) in paths.items())[1]
+        read = min((cost + charge[(a * size + b) * size], i, read)
+                   for i, ((a, b), (cost, read)) in enumerate(paths.items()))[2]
+        restored = []
+        while read:
+            restored.append(read[0])
+            read = read[1]
+        return "".join(reversed(restored)).strip()

@@ -21,9 +21,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmart.llm.deobfuscation import Restorer, letter_model
 
-APART = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
+# Neighbouring pieces of up to three signs, which may be parts of one word.
+PIECES = re.compile(r"(?<!\S)\S{1,3}[.,;:!?]*(?:\s+\S{1,3}[.,;:!?]*)+(?!\S)")
 EDGES = ".,;:!?|\"'()[]*#%&"
-DISGUISED = re.compile(r"(?=.*[^\W\d_].*[^\W\d_])(?:.*[\W\d_]|.*(.)\1\1)")
+LETTER = re.compile(r"[^\W\d_]")
+DISGUISE = re.compile(r"[\W\d_]|(.)\1\1")
+LONG_RUN = re.compile(r"(.)\1{3,}")
 STARTS = range(3, 8)
 
 
@@ -46,15 +49,15 @@ def features(word: str) -> list[str]:
 
 
 class Words(dict):
-    """Restored form of words met lately."""
+    """Restored form of words, and of runs of short pieces, met lately."""
 
     def __init__(self, letters: np.ndarray):
         self.restore = Restorer(letters)
 
     def __missing__(self, word: str) -> str:
-        plain = word.strip(EDGES)
-        if 3 < len(plain) <= 40 and DISGUISED.match(plain):
-            plain = self.restore(plain)
+        plain = word if " " in word else word.strip(EDGES)
+        if (" " in word or 3 < len(plain) <= 40) and DISGUISE.search(plain) and LETTER.search(plain):
+            plain = self.restore(LONG_RUN.sub(r"\1\1\1", plain))
         if len(self) >= 200_000:
             self.clear()
         self[word] = plain
@@ -62,7 +65,7 @@ class Words(dict):
 
     def of(self, text: str) -> set[str]:
         """The different restored words of a text."""
-        text = APART.sub(lambda m: m[0].replace(" ", ""), text.lower())
+        text = PIECES.sub(lambda m: self[" ".join(m[0].split())], text.lower())
         return set(map(self.__getitem__, set(text.split())))
 
 

@@ -133,6 +133,17 @@ def test_disguised_words_are_restored(spark):
     assert restore.of("1d10t, m0r0n! l o s e r stuuupid $cum.") == {"idiot", "moron", "loser", "stupid", "scum"}
 
 
+def test_spaces_end_words_or_vanish(spark):
+    # Made-up sentences with insults, as material for the letter model.
+    text = "you are such an idiot and a moron today what a loser is he of the scum that it was in a stupid way to be or not"
+    restore = toxicity.Words(deobfuscation.letter_model(docs_of(spark, [text] * 3)))
+    assert restore.of("such a m o r o n today") == {"such", "a", "moron", "today"}
+    assert restore.of("what a l o s e r.") == {"what", "a", "loser"}
+    assert restore.of("$ c u m") == {"scum"}
+    assert restore.of("id iot") == {"idiot"}
+    assert restore.of("he is of the 12 30") >= {"of", "the"}
+
+
 def test_toxicity_learns_marks_and_keeps_all_rows(spark):
     # Made-up insults stand in for toxic language.
     texts = [f"plain words number{i % 7} here" + (" you blorgo and fribbert" if i % 5 == 0 else "") for i in range(600)]
