@@ -23,7 +23,8 @@ from feedmart.llm.deobfuscation import Restorer, letter_model
 
 # Neighbouring pieces of up to three signs, which may be parts of one word.
 PIECES = re.compile(r"(?<!\S)\S{1,3}[.,;:!?]*(?:\s+\S{1,3}[.,;:!?]*)+(?!\S)")
-EDGES = ".,;:!?|\"'()[]*#%&"
+# Punctuation that never stands for a letter.
+EDGES = ".,;:?\"')[]*#%&"
 LETTER = re.compile(r"[^\W\d_]")
 DISGUISE = re.compile(r"[\W\d_]|(.)\1\1")
 LONG_RUN = re.compile(r"(.)\1{3,}")
@@ -56,7 +57,7 @@ class Words(dict):
 
     def __missing__(self, word: str) -> str:
         plain = word if " " in word else word.strip(EDGES)
-        if (" " in word or 3 < len(plain) <= 40) and DISGUISE.search(plain) and LETTER.search(plain):
+        if DISGUISE.search(plain) and LETTER.search(plain):
             plain = self.restore(LONG_RUN.sub(r"\1\1\1", plain))
         if len(self) >= 200_000:
             self.clear()

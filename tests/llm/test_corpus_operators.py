@@ -144,6 +144,15 @@ def test_spaces_end_words_or_vanish(spark):
     assert restore.of("he is of the 12 30") >= {"of", "the"}
 
 
+def test_disguises_of_any_length_and_at_edges(spark):
+    # Made-up sentences with insults, as material for the letter model.
+    text = "you are such an idiot and an ass today he is at the inn"
+    restore = toxicity.Words(deobfuscation.letter_model(docs_of(spark, [text] * 3)))
+    for word in ("!diot", "idiot!", "(idiot)", "i" + "d" * 60 + "iot", "i" + "-" * 60 + "diot", "i" + "-." * 30 + "diot"):
+        assert restore.of(word) == {"idiot"}
+    assert restore.of("@ss") == restore.of("a$s") == {"ass"}
+
+
 def test_toxicity_learns_marks_and_keeps_all_rows(spark):
     # Made-up insults stand in for toxic language.
     texts = [f"plain words number{i % 7} here" + (" you blorgo and fribbert" if i % 5 == 0 else "") for i in range(600)]
