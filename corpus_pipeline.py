@@ -16,9 +16,12 @@ from feedmart.llm.storage import broadcast_if_small, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below 0.3."""
+    """Documents whose toxicity score is below 0.3; all of them if the labels don't suffice to learn a score."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~toxicity.held_out())
-    scored = toxicity.with_toxicity(docs, toxicity.learn(spark, docs, labels))
+    model = toxicity.learn(spark, docs, labels)
+    if not model.fitted:
+        return docs
+    scored = toxicity.with_toxicity(docs, model)
     return scored.filter("toxicity < 0.3").select(docs.columns)
 
 

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmart.llm.deobfuscation import Restorer, letter_model
+from feedmart.llm.storage import stored
 
 # Neighbouring pieces of up to three signs, which may be parts of one word.
 PIECES = re.compile(r"(?<!\S)\S{1,3}[.,;:!?]*(?:\s+\S{1,3}[.,;:!?]*)+(?!\S)")
@@ -40,6 +41,11 @@ class ToxicityModel:
     slope: float = 0.0
     offset: float = 0.0
 
+    @property
+    def fitted(self) -> bool:
+        """Whether marked words were found to tell toxic documents from clean ones."""
+        return self.slope > 0
+
     def score(self, marked: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.offset + self.slope * np.log1p(marked))))
 
@@ -73,15 +79,18 @@ class Words(dict):
 def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_labelled: int = 8000) -> ToxicityModel:
     """Fit on at most ``max_labelled`` rows of ``labels`` (doc_id, toxic), chosen by a hash of their id.
 
-    Three quarters of them yield the marks: features of at least five toxic documents and
+    Three quarters of each kind yield the marks: features of at least five toxic documents and
     one in fifty, that are a hundred times as frequent there.  The rest fit the curve, so that chance
     marks are weighed for what they are.  Without labels of both kinds every score is 0.5.
     """
     letters = letter_model(docs)
-    chosen = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) > 0).alias("first"))
+    known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    by_hash = known.orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Two toxic rows at least, however rare they are: one for each part.
+    chosen = by_hash.limit(max_labelled).union(by_hash.filter("toxic = 1").limit(2)).distinct()
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    chosen = stored(spark, chosen.select("doc_id", "toxic", (place % 4 != 2).alias("first")), "labelled-rows")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "first")
     sample = sample.repartition(16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

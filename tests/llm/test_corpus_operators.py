@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedmart.llm import (deobfuscation, exact_dedup, huffman, line_dedup, near_dedup, piece_codec, sharding,
                           source_mixing, token_files, toxicity, vector_graph, warc)
 
@@ -163,6 +164,23 @@ def test_toxicity_learns_marks_and_keeps_all_rows(spark):
     assert all((r.toxicity >= 0.3) == (r.doc_id < 600 and r.doc_id % 5 == 0) for r in scored)
 
 
+@pytest.mark.parametrize("toxic", [[], [0] * 40, [1] * 2 + [0] * 2])
+def test_all_documents_stay_without_a_learnt_score(spark, scratch_dir, toxic):
+    docs = docs_of(spark, [f"plain words number{i}" for i in range(40)])
+    spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch_dir).count() == 40
+
+
+def test_two_parts_hold_rare_toxic_rows(spark):
+    # Made-up insults stand in for toxic language; 7 toxic rows leave 5 for the marks and 2 for the curve.
+    texts = [f"plain words number{i % 7} here" + (" you blorgo" if i < 7 else "") for i in range(300)]
+    docs = docs_of(spark, texts)
+    for shift in range(0, 3000, 1000):
+        moved = docs.withColumn("doc_id", docs.doc_id + shift)
+        labels = moved.selectExpr("doc_id", f"int(doc_id < {shift + 7}) AS toxic")
+        assert toxicity.learn(spark, moved, labels).fitted
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     vectors = [v.tolist() for v in random.normal(size=(700, 12)).astype("f4")] + [[0.0] * 12, None, [float("nan")] * 12]
