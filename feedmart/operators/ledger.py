@@ -102,10 +102,12 @@ def record_outcomes(ledger: DataFrame, seen: DataFrame, ran: DataFrame, written:
     """
     t = instant(now)
     scope = (F.col("row_type") == 1) & (F.col("feedback_type") == feedback_type)
-    flags = (seen.select(*P.K).distinct().withColumn("_seen", F.lit(True))
-             .join(ran.select(*P.K).distinct().withColumn("_ran", F.lit(True)), P.K, "full")
-             .join(written.select(*P.K).distinct().withColumn("_ok", F.lit(True)), P.K, "full"))
-    j = ledger.join(flags, P.K, "left")
+    marks = None
+    for name, parts in (("_seen", seen), ("_ran", ran), ("_ok", written)):
+        one = parts.select(*P.K, *[F.lit(n == name).alias(n) for n in ("_seen", "_ran", "_ok")])
+        marks = one if marks is None else marks.unionByName(one)
+    flags = marks.groupBy(*P.K).agg(*[F.max(n).alias(n) for n in ("_seen", "_ran", "_ok")])
+    j = null_safe_join(ledger, flags, P.K, "left")
     seen_c = scope & F.coalesce(F.col("_seen"), F.lit(False))
     ran_c = scope & F.coalesce(F.col("_ran"), F.lit(False))
     ok_c = scope & F.coalesce(F.col("_ok"), F.lit(False))
@@ -190,7 +192,7 @@ def mark_alerted(ledger: DataFrame, alerts: DataFrame, now: datetime) -> DataFra
     keys = ["load_day", "source", "model_type", "day", "feedback_type", "dst_table"]
     hit = (alerts.select(*keys, F.when(F.col("kind") == "source", 0).otherwise(1).alias("row_type"))
            .distinct().withColumn("_alerted", F.lit(True)))
-    j = ledger.join(hit, keys + ["row_type"], "left")
+    j = null_safe_join(ledger, hit, keys + ["row_type"], "left")
     stamp = F.when(F.coalesce(F.col("_alerted"), F.lit(False)), instant(now)).otherwise(F.col("warn_mail_last_time"))
     return j.select(*[stamp.alias(c) if c == "warn_mail_last_time" else F.col(c) for c in ledger.columns])
 

@@ -12,14 +12,18 @@ from .. import profiles as P
 from ..operators import audit as A
 from ..sinks import read_latest, rewrite_table, upsert_table
 from ..sources.tables import Tables
-from .device_tags import DEFAULT_RUN_TIME, device_tags_plain
+from .device_tags import DEFAULT_RUN_TIME, tag_hits
 from .tag_hits_sql import DEVICE_TAGS_PLAIN_SQL
 
 
 def tag_daily_counts(spark: SparkSession, data_dir: str, load_day: str = "20240315",
-                     source: str = "unicom", run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Hits and distinct devices per data day and tag of one source's load day."""
-    hits = device_tags_plain(spark, data_dir, load_day, source, run_time=run_time)
+                     source: str = "unicom", run_time: datetime = DEFAULT_RUN_TIME,
+                     results: str | None = None) -> DataFrame:
+    """Hits and distinct devices per data day and tag of one source's load day.
+
+    Tag hits that the daily job keeps below ``results`` aren't resolved again.
+    """
+    hits = tag_hits(Tables(spark, data_dir), source, [load_day], run_time, results=results)
     return A.tag_daily_counts(hits, P.profile(source).audit_skipped)
 
 
@@ -49,7 +53,7 @@ def bump_check_counts(spark: SparkSession, data_dir: str, load_day: str = "20240
 
 
 def run_retired_tag_audit(spark: SparkSession, data_dir: str, out_dir: str, load_day: str = "20240315",
-                          source: str = "unicom") -> dict:
+                          source: str = "unicom", results: str | None = None) -> dict:
     """The daily audit with its writes.
 
     Upserts the day's tag counts (keyed by load_day, carrier_en, data_day,
@@ -57,7 +61,7 @@ def run_retired_tag_audit(spark: SparkSession, data_dir: str, out_dir: str, load
     version, and stores one digest row per owner for notification.  A day
     without counts does nothing.
     """
-    counts = tag_daily_counts(spark, data_dir, load_day, source).cache()
+    counts = tag_daily_counts(spark, data_dir, load_day, source, results=results).cache()
     try:
         if counts.limit(1).count() == 0:
             return {}

@@ -13,7 +13,7 @@ from ..operators import ledger as L
 from ..operators import tags as T
 from ..operators.identity import selected_versions
 from ..operators.joins import null_safe_join
-from ..sinks import overwrite_partitions, rewrite_table
+from ..sinks import overwrite_partitions, read_latest, read_partitioned, rewrite_table
 from ..sources import feeds
 from ..sources.tables import Tables
 from .ledger import ledger_with_arrivals
@@ -53,20 +53,68 @@ def prepared_feeds(tables: Tables, load_days, sources=None, translated_only: boo
     return out
 
 
+def _partition():
+    # Stored folders know no difference between '' and NULL.
+    return F.concat_ws("/", *[F.coalesce(k, F.lit("")) for k in P.K])
+
+
+def unfinished_partitions(tables: Tables, load_days, sources: list[str], stored: DataFrame, ledger: DataFrame) -> list[str]:
+    """Result partitions that have to be calculated, although some results are stored.
+
+    A partition is finished if the run ledger says so for all raw partitions that it holds, and it has stored rows.
+    """
+    raw = None
+    for name in sorted({P.profile(s).table for s in sources}):
+        part = _day_scope(tables(name), load_days).where(F.col("source").isin(sources)).select(*P.K).distinct()
+        raw = part if raw is None else raw.unionByName(part)
+    finished = ledger.where("row_type = 1 AND feedback_type = 'tag_result' AND calculated = 1 AND succeeded = 1")
+    done = finished.select(_partition().alias("_raw")).distinct().withColumn("_done", F.lit(True))
+    there = stored.select(_partition().alias("_stored")).distinct()
+    found = raw.withColumn("_raw", _partition()).withColumn("source", feeds.result_source(F.col("source")))
+    found = found.join(done, "_raw", "left").withColumn("_part", _partition()).join(there, F.col("_part") == F.col("_stored"), "left")
+    return [r[0] for r in found.where("_done IS NULL OR _stored IS NULL").select("_part").distinct().collect()]
+
+
+def _hits(tables: Tables, sources: list[str] | None, load_days, run_time: datetime, version: str | None,
+          translated_only: bool, results: str | None) -> DataFrame:
+    load_days = list(load_days)
+    prepared = prepared_feeds(tables, load_days, sources, translated_only)
+
+    def resolved(rows: DataFrame) -> DataFrame:
+        names = sources and [P.profile(s).mapping_source for s in sources]
+        return T.resolve_tag_hits(rows, tables("id_mapping"), run_time, version, names)
+
+    stored = read_partitioned(tables.spark, f"{results}/tag_result") if results and version is None else None
+    ledger = stored and read_latest(tables.spark, f"{results}/run_ledger")
+    sources = sources or list(P.SOURCE_LAYOUTS)
+    names = {P.profile(s).result_source for s in sources}
+    # A result partition can hold the rows of two feeds, which can't be told apart any more.
+    mixed = [s for s in P.SOURCE_LAYOUTS if s not in sources and P.profile(s).result_source in names]
+    if ledger is None or mixed:
+        return resolved(prepared)
+    stored = _day_scope(stored, load_days).where(F.col("source").isin(sorted(names))).select(*T.TAG_RESULT_COLUMNS)
+    todo = unfinished_partitions(tables, load_days, sources, stored, ledger)
+    if not todo:
+        return stored
+    missing = _partition().isin(todo)
+    return stored.where(~missing).unionByName(resolved(prepared.where(missing)))
+
+
 def tag_hits(tables: Tables, source: str, load_days, run_time: datetime = DEFAULT_RUN_TIME,
-             version: str | None = None) -> DataFrame:
-    """Tag hits of one source over the given load days."""
-    prof = P.profile(source)
-    return T.resolve_tag_hits(prepared_feeds(tables, load_days, [source]), tables("id_mapping"),
-                              run_time, version, [prof.mapping_source])
+             version: str | None = None, results: str | None = None) -> DataFrame:
+    """Tag hits of one source over the given load days.
+
+    ``results`` names the folder where the daily job keeps its tables.  Partitions finished there are read, only
+    the others are resolved.
+    """
+    return _hits(tables, [source], load_days, run_time, version, False, results)
 
 
-def all_tag_hits(tables: Tables, load_days, run_time: datetime = DEFAULT_RUN_TIME,
-                 version: str | None = None, translated_only: bool = False) -> DataFrame:
+def all_tag_hits(tables: Tables, load_days, run_time: datetime = DEFAULT_RUN_TIME, version: str | None = None,
+                 translated_only: bool = False, results: str | None = None) -> DataFrame:
     """Tag hits of every source over the given load days, in one plan with a single
-    mapping join for all layouts."""
-    prepared = prepared_feeds(tables, load_days, translated_only=translated_only)
-    return T.resolve_tag_hits(prepared, tables("id_mapping"), run_time, version)
+    mapping join for all layouts.  ``results`` as in ``tag_hits``."""
+    return _hits(tables, None, load_days, run_time, version, translated_only, results)
 
 
 def device_tags_plain(spark: SparkSession, data_dir: str, load_day: str = "20240315",
@@ -122,7 +170,7 @@ def daily_tag_results(spark: SparkSession, data_dir: str, load_day: str = "20240
 
 def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: str | None, load_day: str,
                     force: bool = False, version: str | None = None, run_time: datetime = DEFAULT_RUN_TIME,
-                    feedback_type: str = "tag_result", unmapped_as_empty: bool = False) -> dict:
+                    feedback_type: str = "tag_result", unmapped_as_empty: bool = False, landed: str | None = None) -> dict:
     """The daily tag-resolution job of one source, or of all (``source`` None), with its writes.
 
     Records the day's arrivals in the run ledger, takes the raw partitions not yet calculated for this target (all
@@ -133,9 +181,9 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
     job of one source then fails before it writes.  The job of all sources leaves blocked partitions pending, does the
     others, and returns the blocked ones.  With ``unmapped_as_empty`` a partition without a snapshot isn't blocked but
     has no hits.  Feeds that share a result source are written together, since an output
-    partition can hold rows of both.
+    partition can hold rows of both.  ``landed`` names the folder of the landing job, if the raw feeds come from there.
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, landed)
     sources = [source] if source else list(P.SOURCE_LAYOUTS)
     arrived = None
     for table in sorted({P.profile(s).table for s in sources}):

@@ -14,6 +14,16 @@ PLAIN, SCORED, UNSCORED, PACKED, STAT = "plain", "scored", "unscored", "packed",
 LAYOUT_TABLES = {PLAIN: "tag_feed", SCORED: "scored_feed", UNSCORED: "unscored_feed",
                  PACKED: "packed_feed", STAT: "stat_feed"}
 
+# Their columns besides the partition key, and those of the scored feed's tag dictionaries; all text.
+LANDED_COLUMNS = {
+    "tag_feed": ["id", "tag", "tag_limit_version"],
+    "scored_feed": ["id", "tag", "score"],
+    "unscored_feed": ["id", "tag"],
+    "packed_feed": ["data"],
+    "stat_feed": ["id", "tag", "tag_limit_version"],
+    "tag_dictionary": ["tag", "tag_new"],
+}
+
 # Partition key of every raw and result table.
 K = ["load_day", "source", "model_type", "day"]
 

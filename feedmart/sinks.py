@@ -1,7 +1,9 @@
 """Table writes: partition overwrites, versioned rewrites, upserts, appends, CSV export.
 
-Tables are Parquet folders.  Partition replacement uses Spark's dynamic
-partition overwrite, so only the partitions present in the data change.
+Tables are Parquet folders.  Those replaced by partition are catalog tables over
+their folder, so partition values keep their types and, in a shared catalog, other
+engines see every partition.  New rows first go to a staging folder; old ones are
+removed when all tasks have succeeded, so a failed write changes nothing.
 Tables that a job reads and replaces in the same run (taxonomy, ledgers,
 upserted reports) are kept as versions: each run writes a complete new
 ``version=<stamp>`` folder and readers take the greatest committed version, so
@@ -13,9 +15,12 @@ from __future__ import annotations
 import re
 import time
 import uuid
+import zlib
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .operators.joins import null_safe_join
 
@@ -27,26 +32,84 @@ def new_version() -> str:
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+
+
+def catalog_table(spark: SparkSession, path: str, schema: StructType | None = None, keys: list[str] | None = None) -> str | None:
+    """Name of the catalog table over the folder ``path``, registered on first use.
+
+    A table that doesn't exist yet is created with ``schema``, partitioned by ``keys``; without a schema the answer
+    is None.  The name ends in a hash of the path, so folders never share a table.
+    """
+    path = path.rstrip("/")
+    table = f"{re.sub(r'[^A-Za-z0-9_]', '_', path.rsplit('/', 1)[-1])}_{zlib.crc32(path.encode()):08x}"
+    if spark.catalog.tableExists(table):
+        return table
+    known = table_exists(spark, path)
+    if schema is None and not known:
+        return None
+    shape = "" if schema is None else f"({_columns(schema)})"
+    parts = "" if schema is None else f"PARTITIONED BY ({', '.join(keys)})"
+    # Keys such as 20240315 are text, not numbers.
+    with _setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        spark.sql(f"CREATE TABLE {table} {shape} USING parquet {parts} LOCATION '{path}'")
+    if known and spark.conf.get("spark.sql.catalogImplementation") == "hive":
+        spark.catalog.recoverPartitions(table)
+    return table
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table written by partition, as it is now; None if it was never written."""
+    table = catalog_table(spark, path)
+    if table is None:
+        return None
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def overwrite_dynamic(df: DataFrame, path: str, keys: list[str]) -> str:
     """Replace only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
-    return path
+    return overwrite_partitions(df, path, keys, [])
+
+
+def _literal(value) -> str:
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def overwrite_partitions(df: DataFrame, path: str, keys: list[str], partitions: list[dict]) -> str:
-    """Replace each named partition, also those for which ``df`` has no rows.
+    """Replace the partitions present in ``df``, and empty those of ``partitions`` for which it has no rows.
 
-    Each named partition first gets an empty file in place of its old content;
-    the dynamic overwrite then replaces those that have rows.
+    When the write fails, all partitions keep their old rows.  Partitions are emptied last.
     """
-    data_cols = [c for c in df.columns if c not in keys]
-    empty = df.sparkSession.createDataFrame([], df.select(*data_cols).schema)
-    for part in partitions:
-        values = tuple(part[k] for k in keys)
-        leaf = path + "".join(f"/{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(keys, values))
-        empty.write.mode("overwrite").parquet(leaf)
-    return overwrite_dynamic(df, path, keys)
+    spark = df.sparkSession
+    table = catalog_table(spark, path, df.select(*[c for c in df.columns if c not in keys], *keys).schema, keys)
+    target = read_partitioned(spark, path)
+    written = Observation()
+    rows = df.select(*target.columns).observe(written, F.collect_set(F.struct(*keys)).alias("keys"))
+    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.write.insertInto(table, overwrite=True)
+    # Folders know no difference between '' and NULL.
+    filled = {tuple(v or None for v in row) for row in written.get["keys"]}
+    stale = {tuple(part[k] or None for k in keys) for part in partitions} - filled
+    if stale:
+        named = spark.createDataFrame(sorted(stale, key=str), ", ".join(f"{k} string" for k in keys))
+        stale = null_safe_join(target.select(*keys).distinct(), F.broadcast(named), keys, "left_semi").collect()
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in target.schema if f.name not in keys)
+    for values in stale:
+        spec = ", ".join(f"{k} = {_literal(v)}" for k, v in zip(keys, values))
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
+    return path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -76,15 +139,9 @@ def rewrite_table(df: DataFrame, root: str, target_file_bytes: int = 256_000_000
     The rebalance hint lets adaptive execution size output files towards
     ``target_file_bytes`` instead of one file per shuffle partition.
     """
-    spark = df.sparkSession
-    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(setting)
     path = f"{root}/version={new_version()}"
-    spark.conf.set(setting, str(target_file_bytes))
-    try:
+    with _setting(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes)):
         df.hint("rebalance").write.mode("errorifexists").parquet(path)
-    finally:
-        spark.conf.set(setting, before)
     return path
 
 

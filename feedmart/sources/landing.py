@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from .. import profiles as P
 from ..functions.dates import day_text, parse_day, utc_day_text
 from .manifest import file_name, parent_dir, path_source
 
@@ -151,7 +152,10 @@ def raw_rows(lines: DataFrame, rules: DataFrame) -> DataFrame:
     text of the field data without quotes (lines without it are dropped).  The '|'-separated fields then fill the
     columns that the rule names; ``data`` takes the whole line.
     """
-    claimed = claimed_files(lines.where("line IS NOT NULL"), rules).where(F.col("line_no") > F.col("skip_lines"))
+    # Rules are tried once per file; there are far fewer files than lines.
+    claims = claimed_files(lines.select("path", "modified").distinct(), rules).withColumnRenamed("path", "_path").drop("modified")
+    claimed = lines.where("line IS NOT NULL").join(claims, F.col("path") == F.col("_path")).where(
+        F.col("line_no") > F.col("skip_lines"))
     line, rule = F.col("line"), F.col("line_rule")
 
     def field(sep: str, n: int) -> Column:
@@ -174,3 +178,24 @@ def raw_rows(lines: DataFrame, rules: DataFrame) -> DataFrame:
         values["tag_limit_version"])
     return rows.select("path", F.col("line_no").cast("bigint").alias("line_no"), "rule_id",
                        *[v.alias(k) for k, v in values.items()], "load_day", "source", "model_type", "day")
+
+
+def dictionary_rows(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """(tag, tag_new) of delivered tag dictionaries, under the partition of the result files that they belong to.
+
+    A dictionary's lines hold a code and its tag.  One that belongs to no result file is left out.
+    """
+    files = lines.select("path", "modified").distinct()
+    paired = pair_files(claimed_files(files, rules), files.withColumn("first_listed", F.col("modified")))
+    owners = paired.select(F.col("dictionary_path").alias("_path"), "load_day", "source", "model_type", "day").distinct()
+    fields = F.split("line", r"\|", -1)
+    return lines.join(owners, F.col("path") == F.col("_path")).where(F.size(fields) > 1).select(
+        "path", fields[1].alias("tag"), fields[0].alias("tag_new"), "load_day", "source", "model_type", "day")
+
+
+def raw_table(source: Column, model_type: Column) -> Column:
+    """Name of the raw table that a source's rows belong to."""
+    table = F.lit(None).cast("string")
+    for layout, name in P.LAYOUT_TABLES.items():
+        table = F.when(source.isin(P.sources_of(layout)), name).otherwise(table)
+    return F.when(model_type == "statistics", P.LAYOUT_TABLES[P.STAT]).otherwise(table)

@@ -10,9 +10,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedmart import profiles as P
 from feedmart.operators.tags import translate_static
 from feedmart.plans import landing as jobs
 from feedmart.sources import landing as L
+from feedmart.sources.tables import Tables
 
 NOW = datetime(2024, 3, 15, 12)
 RULES = [
@@ -109,7 +111,8 @@ def test_landing_again_adds_no_rows(spark, small_dir, scratch_dir):
     query = jobs.load_raw_feeds(spark, small_dir).where("load_day BETWEEN '20240314' AND '20240315'")
     for _ in range(2):
         done = jobs.run_raw_feeds(spark, small_dir, scratch_dir, lookback_days=1)
-        assert spark.read.parquet(f"{scratch_dir}/raw_feed").count() == query.count() > 0
+        tables = [Tables(spark, small_dir, scratch_dir)(name) for name in P.LAYOUT_TABLES.values()]
+        assert sum(t.count() for t in tables) == query.count() > 0
     assert done["load_days"]
 
 
