@@ -168,7 +168,7 @@ def prepare_packed(packed_feed: DataFrame) -> DataFrame:
 
 def resolve_tag_hits(prepared: DataFrame, id_mapping: DataFrame, run_time: datetime,
                      version: str | None = None, map_sources: list[str] | None = None,
-                     snapshot: DataFrame | None = None) -> DataFrame:
+                     snapshot: DataFrame | None = None, join=resolve_keys) -> DataFrame:
     """Prepared rows to tag hits: one row per item and mapping match.
 
     Unmatched ids vanish, repeated mapping ids multiply rows, nothing is
@@ -178,7 +178,7 @@ def resolve_tag_hits(prepared: DataFrame, id_mapping: DataFrame, run_time: datet
     if snapshot is None:
         snapshot = mapping_snapshots(id_mapping, version, map_sources)
     rows = prepared.where(F.col("payload").isNotNull())
-    joined = resolve_keys(rows, snapshot)
+    joined = join(rows, snapshot)
     idfa = F.coalesce(F.col("model_type") == "idfa", F.lit(False))
     exploded = joined.select("*", F.explode(pieces(F.col("kind"), F.col("payload"))).alias("piece"))
     item = item_fields(F.col("kind"), F.col("piece"), F.col("single_times"))

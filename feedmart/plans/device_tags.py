@@ -11,9 +11,10 @@ from .. import profiles as P
 from ..functions.dates import day_range
 from ..operators import ledger as L
 from ..operators import tags as T
-from ..operators.identity import selected_versions
+from ..operators.identity import device_name, resolve_keys_in_buckets, selected_versions
 from ..operators.joins import null_safe_join
-from ..sinks import overwrite_partitions, read_latest, read_partitioned, rewrite_table
+from ..sinks import (bucketed_table, overwrite_partitions, read_latest, read_partitioned, rewrite_table,
+                     write_buckets)
 from ..sources import feeds
 from ..sources.tables import Tables
 from .ledger import ledger_with_arrivals
@@ -168,9 +169,25 @@ def daily_tag_results(spark: SparkSession, data_dir: str, load_day: str = "20240
     return all_tag_hits(Tables(spark, data_dir), [load_day], run_time, version)
 
 
+def run_mapping_buckets(spark: SparkSession, data_dir: str, out_dir: str, buckets: int = 256) -> str:
+    """Store all id mappings in buckets by device, for ``run_device_tags`` with ``mapping=(out_dir, buckets)``.
+
+    Every daily join then reads the buckets as they are, instead of shuffling the mapping again.
+    """
+    mapping = Tables(spark, data_dir)("id_mapping").withColumn("device", device_name("id_type", "source", "id"))
+    return write_buckets(mapping, f"{out_dir}/id_mapping", "device", buckets)
+
+
+def bucketed_mapping(spark: SparkSession, data_dir: str, out_dir: str, buckets: int) -> DataFrame:
+    """The id mappings stored by ``run_mapping_buckets``."""
+    schema = Tables(spark, data_dir)("id_mapping").withColumn("device", F.lit("")).schema
+    return spark.table(bucketed_table(spark, f"{out_dir}/id_mapping", schema, "device", buckets))
+
+
 def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: str | None, load_day: str,
                     force: bool = False, version: str | None = None, run_time: datetime = DEFAULT_RUN_TIME,
-                    feedback_type: str = "tag_result", unmapped_as_empty: bool = False, landed: str | None = None) -> dict:
+                    feedback_type: str = "tag_result", unmapped_as_empty: bool = False, landed: str | None = None,
+                    mapping: tuple[str, int] | None = None) -> dict:
     """The daily tag-resolution job of one source, or of all (``source`` None), with its writes.
 
     Records the day's arrivals in the run ledger, takes the raw partitions not yet calculated for this target (all
@@ -181,7 +198,8 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
     job of one source then fails before it writes.  The job of all sources leaves blocked partitions pending, does the
     others, and returns the blocked ones.  With ``unmapped_as_empty`` a partition without a snapshot isn't blocked but
     has no hits.  Feeds that share a result source are written together, since an output
-    partition can hold rows of both.  ``landed`` names the folder of the landing job, if the raw feeds come from there.
+    partition can hold rows of both.  ``landed`` names the folder of the landing job, if the raw feeds come from there,
+    and ``mapping`` the folder and number of buckets of ``run_mapping_buckets``.
     """
     t = Tables(spark, data_dir, landed)
     sources = [source] if source else list(P.SOURCE_LAYOUTS)
@@ -215,7 +233,11 @@ def run_device_tags(spark: SparkSession, data_dir: str, out_dir: str, source: st
         written = {P.profile(p["source"]).result_source for p in partitions}
         together = [s for s in P.SOURCE_LAYOUTS if P.profile(s).result_source in written]
         prepared = null_safe_join(prepared_feeds(t, [load_day], together), F.broadcast(targets), list(P.K), "left_semi")
-        hits = T.resolve_tag_hits(prepared, t("id_mapping"), run_time, version)
+        if mapping:
+            buckets = bucketed_mapping(spark, data_dir, *mapping)
+            hits = T.resolve_tag_hits(prepared, buckets, run_time, version, join=resolve_keys_in_buckets)
+        else:
+            hits = T.resolve_tag_hits(prepared, t("id_mapping"), run_time, version)
         result["table"] = overwrite_partitions(hits, f"{out_dir}/tag_result", P.K, [r.asDict() for r in targets.collect()])
         ledger = L.record_outcomes(ledger, pending, done, done, feedback_type, run_time)
     if partitions or not source:

@@ -32,42 +32,3 @@ def run_refresh_taxonomy(spark: SparkSession, data_dir: str, table_root: str, da
     if current is None:
         current = X.stored_taxonomy(catalog)
     return rewrite_table(X.accumulate_taxonomy(current, catalog, day), table_root)
-
-
-_CATEGORY_CASE = """CASE
-    WHEN contains(cate_l1, '保险') OR cate_l1 IN ('新闻资讯', '科技服务', '婚恋交友', '医疗健康', '航旅', '军事应用', '智能设备', '运动', '天气', '证券财经', '网赚') THEN '保险'
-    WHEN contains(cate_l1, '游戏') OR cate_l1 IN ('传奇', '三国', '仙侠') THEN '游戏'
-    WHEN contains(cate_l1, '教育') OR cate_l1 IN ('K12', 'k12') THEN '教育'
-    WHEN cate_l1 IN ('支付', '测试') THEN '信用卡'
-    WHEN cate_l1 IN ('高企', '空调地暖', '跨境电商', '') THEN '其他'
-    WHEN cate_l1 IN ('家装', '装修', '家装-家博会', '家装-婚博会') THEN '装修'
-    WHEN contains(cate_l1, '培训') THEN '培训'
-    ELSE cate_l1 END"""
-
-_LINE_CASE = """CASE
-    WHEN contains(plat, '智赋') THEN '智能增长线_智赋'
-    WHEN contains(plat, '智弈') THEN '智能增长线_智弈'
-    WHEN contains(plat, '智能') THEN '智能增长线_智汇'
-    WHEN contains(plat, '金融') THEN '金融线'
-    WHEN contains(plat, '平台') OR contains(plat, 'di') OR contains(plat, 'DI') THEN '平台'
-    ELSE plat END"""
-
-# The primary and secondary catalogs, normalised and merged.
-MERGED_TAXONOMY_SQL = """
-WITH n AS (SELECT """ + _CATEGORY_CASE + """ AS cate_l1, tag, """ + _LINE_CASE + """ AS line
-           FROM tag_catalog WHERE catalog IN ('primary', 'secondary'))
-SELECT DISTINCT cate_l1, tag,
-       CASE WHEN contains(line, '智能') AND cate_l1 = '其他' THEN '智能增长线_智赋'
-            WHEN contains(line, '智能') AND cate_l1 = '接码欺诈' THEN '智能增长线_智弈'
-            ELSE line END AS plat
-FROM n"""
-
-# The stored taxonomy plus the catalog versions of 2024-03-01.
-REFRESH_TAXONOMY_SQL = """
-WITH n AS (SELECT """ + _CATEGORY_CASE + """ AS cate_l1, tag, """ + _LINE_CASE + """ AS line
-           FROM tag_catalog WHERE catalog IN ('primary', 'secondary') AND starts_with(version, '20240301'))
-SELECT cate_l1, tag, CASE WHEN contains(line, '智能') AND cate_l1 = '其他' THEN '智能增长线_智赋'
-                          WHEN contains(line, '智能') AND cate_l1 = '接码欺诈' THEN '智能增长线_智弈'
-                          ELSE line END AS plat FROM n
-UNION
-SELECT cate_l1, tag, plat FROM tag_catalog WHERE catalog = 'stored'"""

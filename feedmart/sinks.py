@@ -112,6 +112,26 @@ def overwrite_partitions(df: DataFrame, path: str, keys: list[str], partitions:
     return path
 
 
+def write_buckets(df: DataFrame, path: str, column: str, buckets: int) -> str:
+    """Store a table in buckets by ``column``, so that joins on it don't shuffle it again; returns its name.
+
+    The catalog knows the number of buckets.  Where it forgets tables at the end of a session, ``bucketed_table``
+    makes the table known again.
+    """
+    table = bucketed_table(df.sparkSession, path, df.schema, column, buckets)
+    # One task writes each bucket, so each bucket is one sorted file.
+    df.repartition(buckets, column).write.insertInto(table, overwrite=True)
+    return table
+
+
+def bucketed_table(spark: SparkSession, path: str, schema: StructType, column: str, buckets: int) -> str:
+    """Name of the catalog table over a folder written by ``write_buckets`` with the same arguments."""
+    table = f"buckets_{zlib.crc32(f'{path} {column} {buckets}'.encode()):08x}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_columns(schema)}) USING parquet CLUSTERED BY ({column}) "
+              f"SORTED BY ({column}) INTO {buckets} BUCKETS LOCATION '{path}/{buckets}'")
+    return table
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path``."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedmart.functions import crypto
@@ -14,9 +16,11 @@ from feedmart.functions.items import item_fields, pieces
 from feedmart.operators import audit as A
 from feedmart.operators import billing as B
 from feedmart.operators.activity import merge_activity_ranges
-from feedmart.operators.identity import MAPPING_COLUMNS, resolve_keys
+from feedmart.operators.identity import (MAPPING_COLUMNS, device_name, frequent_keys, mapping_for_feed, prefilter_mapping,
+                                         resolve_keys, resolve_keys_in_buckets)
 from feedmart.operators.tags import explode_stat_items
-from feedmart.operators.taxonomy import normalize_catalog
+from feedmart.operators.taxonomy import accumulate_taxonomy, merge_taxonomies, normalize_catalog, stored_taxonomy
+from feedmart.sinks import write_buckets
 from feedmart.sources.gateway import decode_records
 from feedmart.plans.device_map import device_payloads
 
@@ -147,6 +151,27 @@ def test_taxonomy_rules(spark):
     assert out == {"x": ("其他", "智能增长线_智赋"), "y": ("游戏", "平台"), "z": (None, None), "w": ("培训", "金融线")}
 
 
+@pytest.mark.parametrize("category, line, expected", [
+    ("车险保险", "x", ("保险", "x")), ("天气", None, ("保险", None)), ("手机游戏", "di", ("游戏", "平台")), ("仙侠", "DI2", ("游戏", "平台")),
+    ("教育培训", "平台部", ("教育", "平台")), ("k12", "Di", ("教育", "Di")), ("支付", "金融二部", ("信用卡", "金融线")),
+    ("跨境电商", "智能部", ("其他", "智能增长线_智赋")), ("家装-婚博会", "智赋", ("装修", "智能增长线_智赋")),
+    ("职业培训", "智弈金融", ("培训", "智能增长线_智弈")), ("接码欺诈", "智能", ("接码欺诈", "智能增长线_智弈")), ("接码欺诈", "y", ("接码欺诈", "y")),
+    ("other", "智能金融", ("other", "智能增长线_智汇"))])
+def test_each_taxonomy_rule(spark, category, line, expected):
+    row = spark.createDataFrame([(category, "T", line)], "cate_l1 string, tag string, plat string")
+    assert normalize_catalog(row).select("cate_l1", "plat").first() == expected
+
+
+def test_taxonomies_merge_and_accumulate(spark):
+    catalog = spark.createDataFrame(
+        [("stored", "", "a", "p", ""), ("stored", "", "a", "p", ""), ("primary", "天气", "b", "di", "20240301_001"),
+         ("secondary", "保险", "b", "平台", "20240301.001"), ("secondary", "c2", "c", "q", "20240302.001"), ("other", "d", "d", "d", "20240301")],
+        "catalog string, cate_l1 string, tag string, plat string, version string")
+    assert sorted(map(tuple, merge_taxonomies(catalog).collect())) == [("c2", "c", "q"), ("保险", "b", "平台")]
+    grown = accumulate_taxonomy(stored_taxonomy(catalog), catalog, "20240301")
+    assert sorted(map(tuple, grown.collect())) == [("", "a", "p"), ("保险", "b", "平台")]
+
+
 def test_activity_ranges(spark):
     pts = [1000, 1100, 2000, 3000]
     df = spark.createDataFrame([("s", t) for t in pts] + [("s", None)], "k string, t bigint")
@@ -210,6 +235,45 @@ def test_gateway_int_fields_and_stop(spark):
     assert out == [(0, 12, 3), (1, None, 4)]
 
 
+def mapping_of(keys, **columns):
+    """A made-up snapshot with one row per key."""
+    known = {"source": "unicom", "id_type": "imei", **columns}
+    return keys.select(*[F.col("key").alias(c) if c == "id" else F.lit(known.get(c, "x")).alias(c) for c in MAPPING_COLUMNS])
+
+
+def test_prefilter_keeps_every_matching_row(spark):
+    keys = spark.range(30_000).select(F.concat(F.lit("k"), "id").alias("key"))
+    others = spark.range(30_000).select(F.concat(F.lit("other"), "id").alias("key"))
+    feed = keys.unionByName(keys.limit(10)).unionByName(spark.createDataFrame([(None,)], "key string"))
+    kept = prefilter_mapping(mapping_of(keys.unionByName(others)), feed)
+    assert kept.where("id LIKE 'k%'").count() == 30_000
+    assert kept.where("id LIKE 'other%'").count() < 600
+    assert mapping_for_feed(mapping_of(keys.unionByName(others)), feed).count() == 30_000
+    assert prefilter_mapping(mapping_of(keys), feed.where("false")).count() == 0
+
+
+def test_bucketed_mapping_is_not_shuffled(spark, scratch_dir):
+    feed = spark.range(3_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 700)).alias("key"),
+        F.lit("unicom").alias("map_source"), F.lit("imei").alias("id_type"))
+    keys = feed.select("key").distinct()
+    mapping = mapping_of(keys).unionByName(mapping_of(keys.where("key = 'hot'"), pid="2"))
+    table = write_buckets(mapping.withColumn("device", device_name("id_type", "source", "id")), f"{scratch_dir}/m", "device", 4)
+    assert frequent_keys(feed) == ["hot"]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = resolve_keys_in_buckets(feed, spark.table(table))
+        rows = Counter(map(tuple, joined.select("key", "m_pid").collect()))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == Counter(map(tuple, resolve_keys(feed, spark.table(table)).select("key", "m_pid").collect()))
+    assert rows["hot", "2"] == 1_000
+    final = plan.split("Initial Plan")[0]
+    assert "SortMergeJoin" in final and final.count("Exchange hashpartitioning") == 1
+
+
 def test_join_splits_a_hot_device_id(spark):
     feed = spark.range(40_000).select(
         F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), "id")).alias("key"),

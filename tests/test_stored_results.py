@@ -90,6 +90,14 @@ def test_landed_files_reach_the_tag_job(spark, small_dir, scratch_dir, tmp_path)
         (ids["telecom"], "D4", 1, "telecom", "20240314"), (ids["hebei_mobile"], "E5", 2, "hebei_mobile", "20240313")], key=str)
 
 
+def test_tag_job_joins_the_bucketed_mapping(spark, small_dir, scratch_dir):
+    device_tags.run_mapping_buckets(spark, small_dir, scratch_dir, buckets=3)
+    device_tags.run_device_tags(spark, small_dir, f"{scratch_dir}/a", "anhui_mobile", "20240315", force=True, mapping=(scratch_dir, 3))
+    found = read_partitioned(spark, f"{scratch_dir}/a/tag_result")
+    query = device_tags.device_tags_plain(spark, small_dir, source="anhui_mobile")
+    assert rows_of(found.select(query.columns)) == rows_of(query)
+
+
 def test_each_cost_row_is_stored_once(spark, small_dir, scratch_dir):
     ends = ["20240229", "20240303", "20240307"]
     for i, order in enumerate(([*ends, ends[0]], ends[::-1])):
