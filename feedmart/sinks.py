@@ -138,6 +138,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder in whatever storage it lies."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).isDirectory()
+
+
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Committed versions of a versioned table, oldest first ([] when none)."""
     markers = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")

@@ -5,9 +5,10 @@ checkpoint records which files and which micro-batches are done, so a restart
 resumes without losing or repeating rows.  No watermark is set: late data
 days are kept, since a load day can carry data days two weeks old.
 
-Every micro-batch writes its output under its own ``batch_id=<n>`` folder with
-an overwrite of that folder only, so a batch that is replayed after a failure
-replaces its own earlier attempt and nothing else.
+Tag hits go through Spark's file sink, whose log names the files of finished
+batches: readers of the folder never see part of a batch, nor a batch twice.
+Running counts replace earlier ones, so each micro-batch overwrites its own
+``batch_id=<n>`` folder and nothing else, also when it is repeated.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ..operators.identity import selected_versions, snapshot_rows
 from ..plans.device_tags import DEFAULT_RUN_TIME
 from ..plans.tag_hits_sql import HITS_SELECT, PLAIN_ITEMS_CTE, SNAPSHOT_CTE
 from ..session import scratch_path
-from ..sinks import table_exists
+from ..sinks import is_folder, table_exists
 from ..sources.tables import Tables
 
 
@@ -33,7 +34,7 @@ def feed_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if not os.path.isdir(path.replace("file:", "")) and not any(c in path for c in "*?["):
+    if not any(c in path for c in "*?[") and not is_folder(spark, path):
         # A single file: a file stream watches folders, so watch the file's
         # folder through a pattern that matches only this file.
         folder, name = os.path.split(path)
@@ -42,7 +43,7 @@ def feed_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str):
+def run_stream(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -78,9 +79,9 @@ def stream_partition_counts(spark: SparkSession, feed_path: str, state_dir: str,
     ids = (feed_stream(spark, feed_path, schema, files_per_trigger)
            .select(*P.K, key.alias("key")).where(F.col("key").isNotNull())
            .dropDuplicates([*P.K, "key"]).groupBy(*P.K).agg(F.count(F.lit(1)).alias("ids")))
-    _run(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{state_dir}/rows")),
+    run_stream(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{state_dir}/rows")),
          f"{state_dir}/checkpoint_rows")
-    _run(ids.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{state_dir}/ids")),
+    run_stream(ids.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{state_dir}/ids")),
          f"{state_dir}/checkpoint_ids")
     r = _latest_per_key(spark.read.parquet(f"{state_dir}/rows"), P.K, "rows")
     try:
@@ -105,7 +106,7 @@ def stream_feedback(spark: SparkSession, feed_path: str, mapping_path: str, out_
     """Streams plain-feed files into the partitioned tag-hit table under ``out_dir``.
 
     Mapping versions are pinned at the first start and kept across restarts; each micro-batch is
-    resolved against those snapshots and appended as its own batch folder,
+    resolved against those snapshots and appended to the table, which is
     partitioned by the result key.  Returns the table as read back.
     """
     schema = spark.read.parquet(feed_path).schema
@@ -113,21 +114,15 @@ def stream_feedback(spark: SparkSession, feed_path: str, mapping_path: str, out_
     snapshot = snapshot_rows(mapping, stored_pins(spark, mapping, f"{out_dir}/mapping_versions"))
     table = f"{out_dir}/tag_result"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        hits = T.resolve_tag_hits(T.prepare_plain(batch), mapping, run_time, snapshot=snapshot)
-        (hits.hint("rebalance", *P.K).write.mode("overwrite").partitionBy(*P.K)
-         .parquet(f"{table}/batch_id={batch_id}"))
-
     stream = feed_stream(spark, feed_path, schema, files_per_trigger)
-    _run(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
+    hits = T.resolve_tag_hits(T.prepare_plain(stream), mapping, run_time, snapshot=snapshot)
+    run_stream(hits.writeStream.format("parquet").option("path", table).partitionBy(*P.K), f"{out_dir}/checkpoint")
     return read_tag_results(spark, table)
 
 
 def read_tag_results(spark: SparkSession, table: str) -> DataFrame:
     """The tag-hit table as written by the stream; partition values stay text."""
-    schema = T.TAG_RESULT_SCHEMA + ", batch_id bigint"
-    out = spark.read.schema(schema).option("basePath", table).parquet(table)
-    return out.select(*T.TAG_RESULT_COLUMNS)
+    return spark.read.schema(T.TAG_RESULT_SCHEMA).parquet(table).select(*T.TAG_RESULT_COLUMNS)
 
 
 def stream_partition_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
