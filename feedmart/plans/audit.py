@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import profiles as P
 from ..operators import audit as A
-from ..sinks import read_latest, rewrite_table, upsert_table
+from ..sinks import read_latest, rewrite_table, upsert_partitions
 from ..sources.tables import Tables
 from .device_tags import DEFAULT_RUN_TIME, tag_hits
 from .tag_hits_sql import DEVICE_TAGS_PLAIN_SQL
@@ -71,8 +71,8 @@ def run_retired_tag_audit(spark: SparkSession, data_dir: str, out_dir: str, load
             history = Tables(spark, data_dir)("tag_status")
         violations = A.retired_tag_violations(A.tag_status_as_of(history, source, load_day), counts).cache()
         paths = {
-            "tag_counts": upsert_table(spark, counts, f"{out_dir}/tag_counts",
-                                       ["load_day", "carrier_en", "data_day", "tag"]),
+            "tag_counts": upsert_partitions(spark, counts, f"{out_dir}/tag_counts",
+                                            ["load_day", "carrier_en", "data_day", "tag"], "load_day"),
             "tag_status": rewrite_table(A.bump_check_counts(history, violations), status_root),
             "digest": rewrite_table(A.owner_digest(violations).withColumn("load_day", F.lit(load_day)),
                                     f"{out_dir}/owner_digest"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .operators.joins import null_safe_join
+from .session import checkpoint_root
 
 _VERSION = re.compile(r"/version=([^/]+)/_SUCCESS$")
 
@@ -171,6 +172,22 @@ def rewrite_table(df: DataFrame, root: str, target_file_bytes: int = 256_000_000
     return path
 
 
+def _merged(current: DataFrame, updates: DataFrame, keys: list[str], update_columns: list[str] | None) -> DataFrame:
+    if update_columns is None:
+        return null_safe_join(current, updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns))
+    u = updates.select(*keys, *[F.col(c).alias("_u_" + c) for c in update_columns]).withColumn("_m", F.lit(True))
+    j = current.join(u, [current[k].eqNullSafe(u[k]) for k in keys], "full")
+    cols = []
+    for c in current.columns:
+        if c in keys:
+            cols.append(F.coalesce(current[c], u[c]).alias(c))
+        elif c in update_columns:
+            cols.append(F.when(F.col("_m"), F.col("_u_" + c)).otherwise(current[c]).alias(c))
+        else:
+            cols.append(current[c])
+    return j.select(*cols)
+
+
 def upsert_table(spark: SparkSession, updates: DataFrame, root: str, keys: list[str],
                  update_columns: list[str] | None = None) -> str:
     """Keyed merge into a versioned table; the result is written as a new version.
@@ -179,23 +196,23 @@ def upsert_table(spark: SparkSession, updates: DataFrame, root: str, keys: list[
     those columns change.  Unmatched updates are inserted.
     """
     current = read_latest(spark, root)
-    if current is None:
-        merged = updates
-    elif update_columns is None:
-        merged = null_safe_join(current, updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns))
-    else:
-        u = updates.select(*keys, *[F.col(c).alias("_u_" + c) for c in update_columns]).withColumn("_m", F.lit(True))
-        j = current.join(u, [current[k].eqNullSafe(u[k]) for k in keys], "full")
-        cols = []
-        for c in current.columns:
-            if c in keys:
-                cols.append(F.coalesce(current[c], u[c]).alias(c))
-            elif c in update_columns:
-                cols.append(F.when(F.col("_m"), F.col("_u_" + c)).otherwise(current[c]).alias(c))
-            else:
-                cols.append(current[c])
-        merged = j.select(*cols)
-    return rewrite_table(merged, root)
+    return rewrite_table(updates if current is None else _merged(current, updates, keys, update_columns), root)
+
+
+def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_by: str,
+                      update_columns: list[str] | None = None) -> str:
+    """``upsert_table`` for a table partitioned by one of its keys, a text column.
+
+    Only partitions that ``updates`` has rows for are read and written again.
+    """
+    current = read_partitioned(spark, path)
+    if current is not None:
+        touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
+        inside = F.coalesce(F.col(partition_by).isin([t for t in touched if t is not None]), F.lit(None in touched))
+        checkpoint_root(spark)
+        # Set aside first: the overwrite replaces the files that the merge reads.
+        updates = _merged(current.where(inside), updates, keys, update_columns).checkpoint()
+    return overwrite_dynamic(updates, path, [partition_by])
 
 
 def append_day(df: DataFrame, root: str, day: str) -> str:

@@ -187,7 +187,7 @@ def test_cost_report_keeps_both_guangdong_profiles(spark, medium_dir, tmp_path):
     billing.run_cost_report(spark, medium_dir, out, "jiangsu_mobile")
     with pytest.raises(ValueError):
         billing.run_cost_report(spark, medium_dir, out, "telecom_timewindow")
-    published = sinks.read_latest(spark, f"{out}/carrier_cost_published")
+    published = sinks.read_partitioned(spark, f"{out}/carrier_cost_published")
     assert published.select("profile").distinct().count() == 1
     line = spark.read.parquet(f"{out}/line_cost")
     assert line.count() == billing.line_cost(spark, medium_dir, "jiangsu_mobile").count()

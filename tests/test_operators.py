@@ -139,7 +139,7 @@ def test_running_volume_shares_carrier_total(spark):
     hits = spark.createDataFrame([(i, t, "s", "20240301", "20240301", "common") for i, t in rows],
                                  "id string, tag string, source string, load_day string, day string, model_type string")
     tax = spark.createDataFrame([("c", "t1", "L1"), ("c", "t2", "L2")], "cate_l1 string, tag string, plat string")
-    out = B.line_distribution(hits, tax, "20240301", "20240301").collect()
+    out = B.running_volumes(B.daily_volumes(hits, tax), "20240301", "20240301").collect()
     assert {r.plat: r.carrier_curr_sum for r in out} == {"L1": 5, "L2": 5}
     assert {r.plat: r.plat_curr_sum for r in out} == {"L1": 2, "L2": 3}
 

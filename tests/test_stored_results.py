@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,8 @@ from feedmart import profiles as P
 from feedmart.functions.dates import day_range
 from feedmart.plans import audit, billing, device_tags, landing, monitor
 from feedmart.plans import ledger as ledger_jobs
-from feedmart.sinks import overwrite_partitions, read_latest, read_partitioned
+from feedmart.operators.ledger import register_arrivals
+from feedmart.sinks import overwrite_partitions, read_latest, read_partitioned, upsert_partitions
 from feedmart.sources.tables import Tables
 
 SCHEMA = "n int, load_day string, model string"
@@ -98,6 +100,55 @@ def test_tag_job_joins_the_bucketed_mapping(spark, small_dir, scratch_dir):
     assert rows_of(found.select(query.columns)) == rows_of(query)
 
 
+def test_upsert_rewrites_only_its_partitions(spark, scratch_dir):
+    path, files = f"{scratch_dir}/t", lambda: {str(f): f.stat().st_mtime_ns for f in Path(path).glob("*/part-*")}
+    schema = "tag string, n int, m int, load_day string"
+    stored = spark.createDataFrame([("a", 1, 1, "20240101"), ("b", 2, 2, "20240101"), ("a", 3, 3, "20240102"), ("c", 4, 4, None)], schema)
+    upsert_partitions(spark, stored, path, ["load_day", "tag"], "load_day")
+    before = files()
+    news = spark.createDataFrame([("b", 20, 0, "20240101"), ("c", 30, 0, "20240101")], schema)
+    upsert_partitions(spark, news, path, ["load_day", "tag"], "load_day", ["n"])
+    after = files()
+    assert {f for f in before if f in after} == {f for f in before if "=20240101" not in f}
+    assert all(after[f] == before[f] for f in before if f in after)
+    assert rows_of(read_partitioned(spark, path)) == sorted(
+        [("a", 1, 1, "20240101"), ("b", 20, 2, "20240101"), ("c", 30, None, "20240101"), ("a", 3, 3, "20240102"), ("c", 4, 4, None)], key=str)
+    upsert_partitions(spark, stored.where("load_day IS NULL"), path, ["load_day", "tag"], "load_day")
+    assert read_partitioned(spark, path).count() == 5
+
+
+def test_running_volumes_grow_day_by_day(spark, medium_dir, scratch_dir):
+    billing.run_line_distribution(spark, medium_dir, scratch_dir, load_day="20240303", since="20240301")
+    for day in ("20240304", "20240305", "20240305"):
+        found = billing.run_line_distribution(spark, medium_dir, scratch_dir, load_day=day)
+    whole = billing.line_distribution(spark, medium_dir, start="20240301", end="20240305")
+    assert rows_of(found.select(whole.columns)) == rows_of(whole) != []
+    scans = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "tag_limit_version" not in scans and "line_volume" in scans
+
+
+def test_registered_arrivals_column_by_column(spark):
+    """One source had been missing, one partition is known, one is new; the ledger rows are made up."""
+    then, now = datetime(2024, 3, 1), datetime(2024, 3, 2)
+    columns = ["load_day", "source", "model_type", "day", "src_db", "src_table", "dst_db", "dst_table", "feedback_type", "row_type",
+               "calculated", "succeeded", "cal_count", "reentry", "src_discover_time", "stat_version", "create_time", "update_time"]
+    schema = ("load_day string, source string, model_type string, day string, src_db string, src_table string, dst_db string, "
+              "dst_table string, feedback_type string, row_type int, calculated int, succeeded int, cal_count bigint, reentry bigint, "
+              "src_discover_time timestamp, stat_version timestamp, create_time timestamp, update_time timestamp")
+    target = lambda source: ("raw_db", f"raw_{source}", "mart_db", "device_tag_result", "tag_result")
+    known = [("L", "a", "", "", *target("a"), 0, 0, 0, 0, 0, None, then, then, then),
+             ("L", "a", "common", "D1", *target("a"), 1, 1, 1, 2, 3, then, then, then, then)]
+    raw = spark.createDataFrame([("L", "a", "common", "D1"), ("L", "a", None, "D2"), ("L", "a", None, "D2"), ("M", "a", "common", "D3")],
+                                "load_day string, source string, model_type string, day string")
+    found = register_arrivals(spark.createDataFrame(known, schema), raw, ["a", "b"], "L", now).select(columns)
+    expected = spark.createDataFrame([
+        ("L", "a", "", "", *target("a"), 0, 0, 0, 0, 0, now, then, then, now),
+        ("L", "a", "common", "D1", *target("a"), 1, 1, 1, 2, 3, then, now, then, then),
+        ("L", "b", "", "", *target("b"), 0, 0, 0, 0, 0, None, now, now, now),
+        ("L", "a", None, "D2", *target("a"), 1, 0, 0, 0, 0, now, now, now, now)], schema)
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_each_cost_row_is_stored_once(spark, small_dir, scratch_dir):
     ends = ["20240229", "20240303", "20240307"]
     for i, order in enumerate(([*ends, ends[0]], ends[::-1])):
