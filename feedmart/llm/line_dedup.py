@@ -9,7 +9,7 @@ Only hashes that different lines share lead to a comparison, with a banded edit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.storage import BROADCAST_BYTES, broadcast_if_small, stored
@@ -17,22 +17,23 @@ from feedmart.llm.storage import BROADCAST_BYTES, broadcast_if_small, stored
 BLOCK = 64
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Array of (key, own): hashes of own segments, and of substrings that others' segments may match."""
-    keys = []
+def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``lines`` once per hash (key, own) of an own segment, or of a substring that another line's segment may match."""
+    places = []
     for shorter in range(edits + 1):
-        size = length - shorter
-        short, longer = F.floor(size / (edits + 1)).cast("int"), size % (edits + 1)
         for i in range(edits + 1):
-            late = F.greatest(F.lit(0), F.lit(i - edits - 1) + longer)
-            start = i * short + late
-            width = short + F.when(F.lit(i) >= edits + 1 - longer, 1).otherwise(0)
             # With i edits at most before the segment and the rest after it.
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.struct(
-                    F.xxhash64(size, F.lit(i), F.substring(line, start + shift + 1, width)).alias("key"),
-                    F.lit(shorter == 0 and shift == 0).alias("own")))
-    return F.array(*keys)
+                places.append(f"({shorter}, {i}, {shift})")
+    # One row per place keeps the generated code short enough to be compiled.
+    each = F.inline(F.expr(f"cast(array({', '.join(places)}) as array<struct<shorter:int,i:int,shift:int>>)"))
+    size = F.char_length("line") - F.col("shorter")
+    short, longer = F.floor(size / (edits + 1)).cast("int"), size % (edits + 1)
+    start = F.col("i") * short + F.greatest(F.lit(0), F.col("i") - (edits + 1) + longer)
+    width = short + F.when(F.col("i") >= edits + 1 - longer, 1).otherwise(0)
+    return lines.select("*", each).select(
+        *lines.columns, F.xxhash64(size, "i", F.substring("line", start + F.col("shift") + 1, width)).alias("key"),
+        ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -48,8 +49,7 @@ def near_lines(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
     and a line shorter by ``edits`` would not fill its segments.
     """
     long_enough = lines.filter(F.char_length("line") > 2 * edits)
-    keyed = long_enough.select("*", F.explode(segment_keys(F.col("line"), F.char_length("line"), edits)).alias("k")).select(
-        "doc_id", "line_no", "line", "id", "k.key", "k.own")
+    keyed = with_segment_keys(long_enough, edits)
     shared = keyed.groupBy("key").agg(
         F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("own"))
     shared = stored(spark, shared.filter("own AND low < high").select("key"), "shared-segments")

@@ -29,7 +29,8 @@ from feedmart.session import scratch_path
 
 MAGIC, BLOCK_IDS, FILE_IDS = b"TOKENS1\n", 1 << 16, 12 << 20
 HEAD = "<IIIII"  # documents, ids, checkpoints, bytes of the bits, 1 if the first document continues
-PLAIN_WORD = re.compile("([A-Za-zß-öø-ÿ]+)([.,]?)")
+# Letters, then ASCII signs that the tokenizer always splits from them: all but those of contractions and special tokens.
+PLAIN_WORD = re.compile(r"([A-Za-zß-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)")
 
 
 class WordIds(dict):
@@ -98,6 +99,7 @@ def _unpacked(packed: pa.Scalar, dtype: str) -> np.ndarray:
 def id_counts(tokens: DataFrame, vocabulary: int, dtype: str) -> np.ndarray:
     """How often each id occurs in the whole corpus; at most one row per id reaches the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()  # the worker has encoded its texts
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for packed in batch["ids"]:
