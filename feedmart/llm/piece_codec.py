@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -49,7 +50,8 @@ class PieceCodec:
         self.prefixed = spec.add_dummy_prefix
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
-        self.begun = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        # Whether each beginning of a piece is a piece itself.
+        self.begun = {piece[:n]: piece[:n] in self.ids for piece in self.ids for n in range(1, len(piece) + 1)}
         self.longest = max(map(len, self.ids), default=1)
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.unknown_score = min(self.scores.values(), default=0) - 10
@@ -59,7 +61,8 @@ class PieceCodec:
         self.texts[self.unknown] = " \u2047 ".encode()
         for byte, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([byte])
-        self.limit, self.recent, self.older, self.pairs = remembered, {}, {}, {}
+        self.limit, self.recent, self.older = remembered, {}, {}
+        self.pairs, self.n_pairs = defaultdict(dict), 0
 
     def normalized(self, text: str) -> str:
         """The text as the model sees it: normalised by its rules, with visible spaces."""
@@ -87,41 +90,45 @@ class PieceCodec:
             self.recent[stretch] = ids
         return ids
 
-    def _cut(self, text: str) -> Iterator[int]:
+    def _cut(self, text: str) -> list[int]:
         """Search each part between certain boundaries; parts met before are looked up."""
-        start = 0
-        for i in range(1, len(text) + 1):
-            if i == len(text) or text[i - 1:i + 1] not in self.joined:
-                part = text[start:i]
-                if len(part) == len(text):
-                    yield from self.search(part)
-                else:
-                    yield from self.recent.get(part) or self._remember(part)
-                start = i
-
-    def search(self, text: str) -> Iterator[int]:
+        joined = self.joined
+        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in joined]
+        if not cuts:
+            return self.search(text)
+        out: list[int] = []
+        for start, end in zip([0, *cuts], [*cuts, len(text)]):
+            part = text[start:end]
+            out += self.recent.get(part) or self._remember(part)
+        return out
+
+    def search(self, text: str) -> list[int]:
         """Streaming Viterbi over one stretch of normalised text."""
-        ids, begun, stays, length = self.ids, self.begun, self._stays, len(text)
+        ids, begun, length = self.ids, self.begun.get, len(text)
         last, score = {0: ""}, {0: 0.0}  # by boundary: the best last piece, and the path's score
-        done = 0
+        out: list[int] = []
+        done, pause = 0, min(length - 1, 4 * self.longest)
         for start in range(length):
             if (before := last.get(start)) is None:
                 continue
+            after = self.pairs[before]
             for end in range(start + 1, length + 1):
                 piece = text[start:end]
-                if piece not in begun:
-                    break
-                if piece not in ids:
-                    continue
-                if self.unigram:
+                if not (whole := begun(piece)):
+                    if whole is None:
+                        break
+                elif self.unigram:
                     total = score[start] + self.scores[piece]
                     if end not in last or total > score[end]:
                         last[end], score[end] = piece, total
-                elif end not in last and stays(before, piece):
-                    last[end] = piece
-            if text[start] not in ids and start + 1 not in last:
+                elif end not in last:
+                    if (stays := after.get(piece)) is None:
+                        stays = self._stays(before, piece)
+                    if stays:
+                        last[end] = piece
+            if start + 1 not in last and text[start] not in ids:
                 last[start + 1], score[start + 1] = text[start], score.get(start, 0) + self.unknown_score
-            if start + 1 == length or start - done >= 4 * self.longest:
+            if start >= pause:
                 # Follow the boundaries that the search can go on from back until they meet.
                 alive = {length} if start + 1 == length else {b for b in last if b > start}
                 while len(alive) > 1:
@@ -133,12 +140,14 @@ class PieceCodec:
                     path.append(last[meet])
                     meet -= len(last[meet])
                 for piece in reversed(path):
-                    yield from self._ids(piece)
+                    out += (ids[piece],) if piece in ids else self._ids(piece)
                     done += len(piece)
+                pause = min(length - 1, done + 4 * self.longest)
                 if start + 1 < length:
                     for old in [b for b in last if b < done]:
                         del last[old]
                         score.pop(old, None)
+        return out
 
     def _ids(self, piece: str) -> list[int]:
         if (i := self.ids.get(piece)) is not None:
@@ -147,17 +156,18 @@ class PieceCodec:
 
     def _stays(self, before: str, piece: str) -> bool:
         """Whether merging the characters of two neighbouring pieces gives just these two."""
-        if (known := self.pairs.get((before, piece))) is None:
-            if len(self.pairs) > 4 * self.limit:
-                self.pairs.clear()
-            parts = [*before, *piece] if before in self.ids else [*piece]
-            while len(parts) > 1 and before + piece not in (self.ids if before in self.ids else ()):
-                merged = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-                i = merged.index(max(merged))
-                if merged[i] == -np.inf:
-                    break
-                parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            known = self.pairs[before, piece] = parts == ([before, piece] if before in self.ids else [piece])
+        if self.n_pairs > 4 * self.limit:
+            self.pairs.clear()
+            self.n_pairs = 0
+        parts = [*before, *piece] if before in self.ids else [*piece]
+        while len(parts) > 1 and before + piece not in (self.ids if before in self.ids else ()):
+            merged = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            i = merged.index(max(merged))
+            if merged[i] == -np.inf:
+                break
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        self.n_pairs += 1
+        known = self.pairs[before][piece] = parts == ([before, piece] if before in self.ids else [piece])
         return known
 
     def decode(self, ids) -> str:
