@@ -64,8 +64,11 @@ class Restorer:
     def __call__(self, text: str) -> str:
         """Viterbi search: signs become letters or vanish, repeated letters may fold into one, spaces end a word or vanish.
 
-        ``text`` is in lower case: a word, or pieces of words with single spaces between them.
+        ``text`` is in lower case: a word, or pieces of words with single spaces between them.  With a letter
+        that the model doesn't know, as of another script, it stays as it is.
         """
+        if any(sign.isalpha() and sign not in self.number for sign in text):
+            return text
         size, charge = SIZE, self.cost
         # Each path is its cost and its letters, last one first: (letter, (letter before, ...)).
         paths = {(0, 0): (0.0, ("", None))}

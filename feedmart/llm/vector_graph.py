@@ -162,7 +162,7 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
                                          (q / q_norm[:, None]).astype(np.float32), BEAM)
                 out = []
                 for j, x in enumerate(asking):
-                    near = found[j, :k + 3][np.isfinite(far[j, :k + 3])]
+                    near = found[j][np.isfinite(far[j])]
                     scores = (raw[near] * q[j]).sum(axis=1) / (norm[near] * q_norm[j])
                     rows = sorted((-s, v) for s, node in zip(scores.tolist(), near) for v in names[node] if v != x["vec_id"])
                     out += [(x["vec_id"], v, -s) for s, v in rows[:k]]

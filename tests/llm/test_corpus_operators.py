@@ -251,3 +251,20 @@ def test_empty_tables(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(spark, pages, f"{scratch_dir}/no-pages")
     assert warc.read_archives(spark, f"{scratch_dir}/no-pages").count() == 0
+
+
+def test_words_of_other_scripts_stay(spark):
+    restore = toxicity.Words(deobfuscation.letter_model(docs_of(spark, ["a moron and an idiot"] * 3)))
+    assert restore.of("привет-мир слово1 ελλάδα2 m0r0n") == {"привет-мир", "слово1", "ελλάδα2", "moron"}
+
+
+def test_neighbours_in_a_tight_cluster(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=16) + 1e-3 * random.normal(size=(60, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -1)
+    found = {(r.query_id, r.vec_id) for r in vector_graph.nearest_vectors(spark, frame, frame).collect()}
+    true = {(i, int(j)) for i, row in enumerate(cosine) for j in np.argsort(-row)[:5]}
+    assert len(found & true) >= 0.95 * len(true)
