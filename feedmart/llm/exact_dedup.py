@@ -1,11 +1,13 @@
 """Exact de-duplication through an extendible-hash index kept on shared files.
 
 The index holds one small entry per document: a 64-bit hash of the text without
-ASCII white space, and the document's id.  A directory maps the leading bits of
-the hash to buckets; it doubles until no bucket holds more than its capacity of
-different hashes.  Each bucket has one owner task.  Documents whose hash occurs
-once are finished without moving their text.  The others are chained below their
-hash and compared byte for byte, so colliding texts stay apart.
+ASCII white space, its digest, and the document's id.  Documents whose hash occurs
+once are finished without moving their text.  For the others, a directory maps the
+leading bits of the hash to buckets; it doubles until no bucket holds more than its
+capacity of different hashes.  One task owns each bucket: it chains the texts below
+their hash and compares them byte for byte, so colliding texts stay apart.  Copies
+are folded before they are sent to the owner, and its decisions, which hold no text,
+reach the copies through their digest.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ def split_directory(sizes: dict[int, int], capacity: int, max_depth: int) -> lis
     return buckets
 
 
-def exact_duplicates(spark: SparkSession, docs: DataFrame, capacity: int = 1_000_000,
-                     max_depth: int = 16, hash_bits: int = 64) -> DataFrame:
+def exact_duplicates(spark: SparkSession, docs: DataFrame, capacity: int = 256,
+                     max_depth: int = 18, hash_bits: int = 64) -> DataFrame:
     """One row per document: which copy of its text stays.
 
     Texts are equal when identical without the characters space, tab, line feed,
@@ -49,44 +51,40 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, capacity: int = 1_000
     text count as copies and share its decision.  Other columns are ignored; an
     empty table gives an empty result.
 
-    Returns doc_id, keep_id, group_size, kept, text_sha256.  ``hash_bits`` shortens
-    the hash, which only lengthens the chains.
+    Returns doc_id, keep_id, group_size, kept, text_sha256, and bucket, which is NULL for
+    texts whose hash occurs once.  ``hash_bits`` shortens the hash, which only lengthens the
+    chains.  The directory has at most 2 ** ``max_depth`` slots; beyond that, buckets grow.
     """
+    cut = 64 - hash_bits
     keyed = docs.select(
         "doc_id", F.char_length(text_or_empty()).alias("points"),
         F.regexp_replace(text_or_empty(), WHITE_SPACE, "").alias("content"),
-    ).withColumn("hash", F.shiftrightunsigned(F.xxhash64("content"), 64 - hash_bits) if hash_bits < 64
-                 else F.xxhash64("content"))
+    ).withColumn("hash", F.shiftleft(F.shiftrightunsigned(F.xxhash64("content"), cut), cut))
     index = stored(spark, keyed.select("hash", "doc_id", F.sha2("content", 256).alias("text_sha256")),
                    "hash-index")
 
     slot = F.shiftrightunsigned("hash", 64 - max_depth).cast("int")
-    chains = stored(spark, index.groupBy("hash").agg(F.count("*").alias("entries")), "hash-chains")
-    sizes = {r[0]: r[1] for r in chains.groupBy(slot.alias("slot")).count().collect()}
+    chains = stored(spark, index.groupBy("hash").agg(F.count("*").alias("entries")).filter("entries > 1").select(
+        "hash", slot.alias("slot")), "hash-chains")
+    sizes = {r[0]: r[1] for r in chains.groupBy("slot").count().collect()}
     directory = spark.createDataFrame(split_directory(sizes, capacity, max_depth), "slot int, bucket int")
-    shared = stored(
-        spark,
-        chains.filter("entries > 1").withColumn("slot", slot)
-        .join(F.broadcast(directory), "slot").select("hash", "bucket"),
-        "hash-shared")
-    shared = broadcast_if_small(shared, 16)
-
-    alone = index.join(shared, "hash", "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), "text_sha256")
-
-    chained = keyed.join(shared, "hash")
-    # Grouping and joining on the text itself compares the bytes; the partial
-    # aggregate folds the copies in each task before anything is moved.
-    classes = chained.groupBy("bucket", "hash", "content").agg(
-        F.max(F.struct("points", (-F.col("doc_id")).alias("id"))).alias("best"),
-        F.count("*").alias("group_size"))
-    copies = chained.join(
-        classes.select("bucket", "hash", "content", (-F.col("best.id")).alias("keep_id"), "group_size"),
-        ["bucket", "hash", "content"])
-    return alone.unionByName(copies.select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-        F.sha2("content", 256).alias("text_sha256")))
+    shared = stored(spark, chains.join(F.broadcast(directory), "slot").select("hash", "bucket"), "hash-buckets")
+
+    best = F.max(F.struct("points", (-F.col("doc_id")).alias("id"))).alias("best")
+    chained = keyed.join(broadcast_if_small(shared, 16), "hash")
+    # Copies of a frequent text are folded in several tasks, so that its owner gets a few rows.
+    folded = chained.groupBy("bucket", "hash", "content", F.pmod(F.xxhash64("doc_id"), F.lit(4)).alias("part")).agg(
+        best, F.count("*").alias("n"))
+    owned = folded.repartition("bucket").groupBy("bucket", "hash", "content").agg(
+        F.max("best").alias("best"), F.sum("n").alias("group_size"))
+    decisions = stored(spark, owned.select(
+        "bucket", "hash", F.sha2("content", 256).alias("text_sha256"), (-F.col("best.id")).alias("keep_id"),
+        "group_size"), "copy-decisions")
+
+    keep = F.coalesce("keep_id", "doc_id")
+    return index.join(broadcast_if_small(decisions, 128), ["hash", "text_sha256"], "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (F.col("doc_id") == keep).alias("kept"), "text_sha256", "bucket")
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
