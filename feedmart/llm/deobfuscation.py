@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ STAND_INS = {
 }
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xDF, 0x100)))
 SIZE = len(LETTERS) + 1  # 0 stands for whatever is no letter
+COMMON = 5000
 # What the channel charges, in nats.
 SWAPPED, SEPARATOR, LOST, REPEATED, JOINED = 1.0, 1.0, 8.0, 3.0, 2.0
 # Stand-ins that are more often punctuation at the end or the start of a word.
@@ -29,29 +31,51 @@ def letter_table() -> np.ndarray:
     return table
 
 
-def letter_model(docs: DataFrame) -> np.ndarray:
-    """Log-probability of each letter after two others, from the letters of all texts.
+class LetterModel(NamedTuple):
+    """What the texts say about their letters and their shortest words."""
 
-    At most one count per letter triple leaves each task and reaches the driver.
+    log_probability: np.ndarray
+    """Of each letter after two others, flattened."""
+    short_words: frozenset[str]
+    """Words of up to three letters that make up at least one in ``COMMON`` of all words."""
+
+
+def letter_model(docs: DataFrame) -> LetterModel:
+    """Count letters and short words in all texts.
+
+    At most two counts per letter triple leave each task and reach the driver: of its occurrences, and of
+    the word it makes (a shorter word has zeros in front).
     """
     table = letter_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SIZE**3, np.int64)
+        total, words = np.zeros(SIZE**3, np.int64), np.zeros(SIZE**3, np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
                 text = "\n\n".join(t or "" for t in batch["text"].slice(start, 64).to_pylist())
                 x = table[np.frombuffer(f"\n\n{text}\n".lower().encode("latin-1", "replace"), np.uint8)]
                 total += np.bincount((x[:-2] * SIZE + x[1:-1]) * SIZE + x[2:], minlength=SIZE**3)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["triple", "n"])
-
-    counts = np.full(SIZE**3, 0.1)
-    for triple, n in docs.select("text").mapInArrow(count, "triple bigint, n bigint").groupBy("triple").agg(
-            F.sum("n")).collect():
+                gaps = np.flatnonzero(x == 0)
+                length = np.diff(gaps) - 1
+                words[0] += np.count_nonzero(length)
+                end, length = (v[(length > 0) & (length < 4)] for v in (gaps[1:], length))
+                code = x[end - 1] + SIZE * x[end - 2] * (length > 1) + SIZE**2 * x[end - 3] * (length > 2)
+                words += np.bincount(code, minlength=SIZE**3)
+        used = np.flatnonzero(total + words)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(v) for v in (used, total[used], words[used])], ["triple", "n", "words"])
+
+    counts, words = np.full(SIZE**3, 0.1), np.zeros(SIZE**3, np.int64)
+    for triple, n, n_words in docs.select("text").mapInArrow(count, "triple bigint, n bigint, words bigint").groupBy(
+            "triple").agg(F.sum("n"), F.sum("words")).collect():
         counts[triple] += n
+        words[triple] = n_words
     counts = counts.reshape(SIZE, SIZE, SIZE)
-    return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32).ravel()
+    common = np.flatnonzero(words * COMMON >= max(words[0], 1))
+    signs = ["", *LETTERS]
+    return LetterModel(
+        np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32).ravel(),
+        frozenset(signs[c // SIZE**2] + signs[c // SIZE % SIZE] + signs[c % SIZE] for c in common.tolist() if c))
 
 
 class Restorer:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedmart.llm.deobfuscation import Restorer, letter_model
+from feedmart.llm.deobfuscation import LetterModel, Restorer, letter_model
 from feedmart.llm.storage import stored
 
 # Neighbouring pieces of up to three signs, which may be parts of one word.
@@ -37,7 +37,7 @@ class ToxicityModel:
     """Marks of toxic words, the letter model, and the curve from marked words to a score."""
 
     marks: frozenset[str]
-    letters: np.ndarray
+    letters: LetterModel
     slope: float = 0.0
     offset: float = 0.0
 
@@ -58,8 +58,9 @@ def features(word: str) -> list[str]:
 class Words(dict):
     """Restored form of words, and of runs of short pieces, met lately."""
 
-    def __init__(self, letters: np.ndarray):
-        self.restore = Restorer(letters)
+    def __init__(self, letters: LetterModel):
+        self.restore = Restorer(letters.log_probability)
+        self.common = letters.short_words
 
     def __missing__(self, word: str) -> str:
         plain = word if " " in word else word.strip(EDGES)
@@ -70,10 +71,25 @@ class Words(dict):
         self[word] = plain
         return plain
 
+    def joined(self, run: re.Match) -> str:
+        """A run of short pieces, with those that make up one word put together.
+
+        Between two common words the space stays, unless both are single letters, as in a word spelt out.
+        """
+        parts, before = [], ""
+        for piece in run[0].split():
+            word = piece.rstrip(".,;:!?")
+            word = word if word in self.common else ""
+            if not parts or before and word and len(before) + len(word) > 2:
+                parts.append(piece)
+            else:
+                parts[-1] += " " + piece
+            before = word
+        return " ".join([self[part] if " " in part else part for part in parts])
+
     def of(self, text: str) -> set[str]:
         """The different restored words of a text."""
-        text = PIECES.sub(lambda m: self[" ".join(m[0].split())], text.lower())
-        return set(map(self.__getitem__, set(text.split())))
+        return set(map(self.__getitem__, set(PIECES.sub(self.joined, text.lower()).split())))
 
 
 def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_labelled: int = 8000) -> ToxicityModel:

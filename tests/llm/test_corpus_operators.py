@@ -57,6 +57,13 @@ def test_directory_splits_overfull_buckets():
     assert found[8] == found[9] and len({found[0], found[1], found[8]}) == 3
 
 
+def test_capacity_places_texts_but_changes_no_decision(spark):
+    docs = docs_of(spark, [f"text {i % 40}" for i in range(200)])
+    runs = [exact_dedup.exact_duplicates(spark, docs, capacity=c).orderBy("doc_id").toPandas() for c in (1, 1000)]
+    assert runs[0].bucket.nunique() > 20 and runs[1].bucket.nunique() == 1
+    assert runs[0].drop(columns="bucket").equals(runs[1].drop(columns="bucket"))
+
+
 def test_near_lines_match_brute_force(spark):
     base = "the quick brown fox jumps over the lazy dog near the river bank"
     lines = [base, base.replace("quick", "quack"), base[:-2], "X" + base + "Y", base + "!!!", base.replace("fox", "cat"),
@@ -145,6 +152,14 @@ def test_spaces_end_words_or_vanish(spark):
     assert restore.of("he is of the 12 30") >= {"of", "the"}
 
 
+def test_common_short_words_stay_apart(spark):
+    text = "it is in the end of a day and he is at the inn as it was to be or not"
+    restore = toxicity.Words(deobfuscation.letter_model(docs_of(spark, [text] * 3)))
+    for run in ("the it is", "he is at a inn", "of the day as it was", "to be or not"):
+        assert restore.of(run) == set(run.split())
+    assert restore.of("it is a d a y") == {"it", "is", "a", "day"}
+
+
 def test_disguises_of_any_length_and_at_edges(spark):
     # Made-up sentences with insults, as material for the letter model.
     text = "you are such an idiot and an ass today he is at the inn"
