@@ -201,3 +201,24 @@ def expire_ledger(ledger: DataFrame, now: datetime, hours: int = 720) -> DataFra
     """Ledger rows created no earlier than ``hours`` before now."""
     cutoff = F.unix_micros(instant(now)) - F.lit(hours) * F.lit(3_600_000_000)
     return ledger.where(F.unix_micros(F.col("create_time")) >= cutoff)
+
+
+def lost_partitions(ledger: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Partitions that count as calculated although their latest logged run found no output.
+
+    ``succeeded`` tells whether output had existed before.  Partitions that no logged run saw are left out.
+    """
+    keys = LEDGER_KEY[:-1]
+    latest = run_log.groupBy(*keys).agg(F.max(F.struct("run_at", "log_id", "output_exists")).alias("last"))
+    gone = latest.where("last.output_exists = 0").select(*keys, F.col("last.run_at").alias("last_run_at"))
+    done = ledger.where("row_type = 1 AND calculated = 1").select(*keys, "succeeded").distinct()
+    return null_safe_join(done, gone, keys)
+
+
+def reopen(ledger: DataFrame, lost: DataFrame) -> DataFrame:
+    """The ledger with ``lost`` partitions neither calculated nor succeeded, so that the next run takes them again."""
+    keys = LEDGER_KEY[:-1]
+    marked = null_safe_join(ledger, lost.select(*keys).distinct().withColumn("_lost", F.lit(True)), keys, "left")
+    again = F.col("_lost").isNotNull() & (F.col("row_type") == 1) & (F.col("calculated") == 1)
+    return marked.select(*[F.when(again, 0).otherwise(F.col(c)).alias(c) if c in ("calculated", "succeeded") else F.col(c)
+                           for c in ledger.columns])

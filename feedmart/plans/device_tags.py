@@ -23,14 +23,14 @@ DEFAULT_RUN_TIME = datetime(2024, 3, 16, 2, 0, tzinfo=timezone.utc)
 
 
 def _day_scope(df: DataFrame, load_days, source=None) -> DataFrame:
-    out = df.where(F.col("load_day").isin(list(load_days)))
+    out = df if load_days is None else df.where(F.col("load_day").isin(list(load_days)))
     if source is not None:
         out = out.where(F.col("source") == source)
     return out
 
 
 def prepared_feeds(tables: Tables, load_days, sources=None, translated_only: bool = False) -> DataFrame:
-    """Prepared (still packed) rows of some sources, or of all, over some load days.
+    """Prepared (still packed) rows of some sources, or of all, over some load days (None: all of them).
 
     ``translated_only`` leaves out scored partitions that have no tag dictionary.
     """
@@ -78,7 +78,7 @@ def unfinished_partitions(tables: Tables, load_days, sources: list[str], stored:
 
 def _hits(tables: Tables, sources: list[str] | None, load_days, run_time: datetime, version: str | None,
           translated_only: bool, results: str | None) -> DataFrame:
-    load_days = list(load_days)
+    load_days = load_days and list(load_days)
     prepared = prepared_feeds(tables, load_days, sources, translated_only)
 
     def resolved(rows: DataFrame) -> DataFrame:
@@ -102,18 +102,18 @@ def _hits(tables: Tables, sources: list[str] | None, load_days, run_time: dateti
 
 
 def tag_hits(tables: Tables, source: str, load_days, run_time: datetime = DEFAULT_RUN_TIME,
-             version: str | None = None, results: str | None = None) -> DataFrame:
+             version: str | None = None, results: str | None = None, translated_only: bool = False) -> DataFrame:
     """Tag hits of one source over the given load days.
 
     ``results`` names the folder where the daily job keeps its tables.  Partitions finished there are read, only
     the others are resolved.
     """
-    return _hits(tables, [source], load_days, run_time, version, False, results)
+    return _hits(tables, [source], load_days, run_time, version, translated_only, results)
 
 
 def all_tag_hits(tables: Tables, load_days, run_time: datetime = DEFAULT_RUN_TIME, version: str | None = None,
                  translated_only: bool = False, results: str | None = None) -> DataFrame:
-    """Tag hits of every source over the given load days, in one plan with a single
+    """Tag hits of every source over the given load days (None: all of them), in one plan with a single
     mapping join for all layouts.  ``results`` as in ``tag_hits``."""
     return _hits(tables, None, load_days, run_time, version, translated_only, results)
 

@@ -61,6 +61,22 @@ def record_outcomes(spark: SparkSession, data_dir: str, load_day: str = "2024031
     return L.record_outcomes(t("run_ledger"), pending, pending, pending, feedback_type, now)
 
 
+def reopen_lost_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partitions whose output is gone or never appeared, according to the log of runs."""
+    return L.lost_partitions(record_outcomes(spark, data_dir), Tables(spark, data_dir)("run_log"))
+
+
+def run_reopen_lost_partitions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Reopen lost partitions in the ledger below ``out_dir`` and return them."""
+    ledger = read_latest(spark, f"{out_dir}/run_ledger")
+    if ledger is None:
+        ledger = record_outcomes(spark, data_dir)
+    checkpoint_root(spark)
+    lost = L.lost_partitions(ledger, Tables(spark, data_dir)("run_log")).checkpoint()
+    rewrite_table(L.reopen(ledger, lost), f"{out_dir}/run_ledger")
+    return lost
+
+
 def missing_source_alerts(spark: SparkSession, data_dir: str, day: str = "20240315",
                           now: datetime = DEFAULT_NOW) -> DataFrame:
     """Sources overdue beyond their allowed delay, not yet alerted."""
