@@ -4,21 +4,23 @@ Equal vectors are one node, which keeps only the ids that can appear in a result
 Nodes are dealt over shards of a few thousand.  In each shard every node links to a
 few others: a greedy search proposes neighbours, and pruning drops a candidate that
 is much closer to a neighbour already chosen than to the node, so that links point
-in different directions.  Queries are searched in every shard, in blocks, and the
-nearest of all shards win.
+in different directions.  The task that builds a graph also searches all queries in it,
+so that no graph is stored or sent, and the nearest of all shards win.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.storage import stored
 
 DEGREE, BEAM, RELAXED, SEEDS = 32, 64, 1.2, 16
-SHARD_NODES, QUERY_BLOCK = 4000, 2000
+SHARD_NODES, SIDE_BY_SIDE = 4000, 2000  # nodes of a graph; queries that walk it together
+UNITS, UNIT_SHARDS, QUERY_BLOCK = 64, 16, 200_000  # tasks wanted, most shards and queries in one
 
 
 def beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +107,36 @@ def build_graph(vectors: np.ndarray, seed: int = 5, batch: int = 500) -> np.ndar
     return links
 
 
+def components(embeddings: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    flat = embeddings.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return flat.astype(np.float64).reshape(len(embeddings), -1)
+
+
+def search_shard(raw: np.ndarray, names: list[list[int]], asking: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest ids that the graph of a shard gives for each query; ``names`` has the ids of each node."""
+    largest = np.abs(raw).max(1, keepdims=True)
+    links = build_graph((raw / np.linalg.norm(raw / largest, axis=1, keepdims=True) / largest).astype(np.float32))
+    norm = np.linalg.norm(raw, axis=1)
+    unit, out = (raw / norm[:, None]).astype(np.float32), []
+    for start in range(0, asking.num_rows, SIDE_BY_SIDE):
+        part = asking.slice(start, SIDE_BY_SIDE)
+        q = components(part["embedding"])
+        q_norm = np.linalg.norm(q, axis=1)
+        found, far = beam_search(unit, links, (q / q_norm[:, None]).astype(np.float32), BEAM)
+        for j, query in enumerate(part["vec_id"].to_pylist()):
+            near = found[j][np.isfinite(far[j])]
+            scores = (raw[near] * q[j]).sum(axis=1) / (norm[near] * q_norm[j])
+            if len(near) > k + 1:  # one node may hold nothing but the query itself
+                first = scores >= np.partition(scores, -k - 1)[-k - 1]
+                near, scores = near[first], scores[first]
+            rows = sorted((-s, v) for s, node in zip(scores.tolist(), near) for v in names[node] if v != query)
+            out += [(query, v, -s) for s, v in rows[:k]]
+    ids, found, scores = zip(*out) if out else ((), (), ())
+    return pa.table({"query_id": pa.array(ids, pa.int64()), "vec_id": pa.array(found, pa.int64()),
+                     "score": pa.array(scores, pa.float64())})
+
+
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries``, by cosine.
 
@@ -124,53 +156,30 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
     nodes = stored(spark, nodes, "vector-nodes")
     shards = max(1, -(-nodes.count() // SHARD_NODES))
 
-    def graph(table: pa.Table) -> pa.Table:
-        table = table.sort_by("embedding_hash")
-        raw = np.array(table["embedding"].to_pylist(), np.float64)
-        unit = (raw / np.linalg.norm(raw / np.abs(raw).max(1, keepdims=True), axis=1, keepdims=True)
-                / np.abs(raw).max(1, keepdims=True)).astype(np.float32)
-        links = build_graph(unit)
-        return pa.table({
-            "shard": table["shard"][:1], "size": pa.array([len(raw)], pa.int32()),
-            "vectors": pa.array([raw.tobytes()], pa.binary()),
-            "links": pa.array([links.astype(np.int32).tobytes()], pa.binary()),
-            "vec_ids": pa.array([table["vec_ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))})
+    # A task takes a few whole shards and every query of a block, and keeps only the nearest it found for each query.
+    asked = queries.filter(valid).select("vec_id", "embedding").distinct()
+    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    units = -(-shards // max(1, min(UNIT_SHARDS, shards // UNITS)))
+
+    def search(nodes: pa.Table, asking: pa.Table) -> pa.Table:
+        found = [pa.table([[], [], []], schema=pa.schema(
+            [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))]
+        for shard in pc.unique(nodes["shard"]).to_pylist() if asking.num_rows else []:
+            table = nodes.filter(pc.equal(nodes["shard"], shard)).sort_by("embedding_hash")
+            found.append(search_shard(components(table["embedding"]), table["vec_ids"].to_pylist(), asking, k))
+        found = pa.concat_tables(found).sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+        # A row is among the first k of its query if the row k places before it belongs to another.
+        ids = found["query_id"].to_numpy()
+        return found.filter(pa.array(np.concatenate([np.ones(min(k, len(ids)), bool), ids[k:] != ids[:-k]])))
 
     hashed = F.xxhash64("embedding")
-    graphs = stored(spark, nodes.select(
+    nodes = nodes.select(
         F.pmod(hashed, F.lit(shards)).cast("int").alias("shard"), hashed.alias("embedding_hash"), "embedding", "vec_ids",
-    ).groupBy("shard").applyInArrow(
-        graph, "shard int, size int, vectors binary, links binary, vec_ids array<array<bigint>>"), "vector-graphs")
-
-    asked = queries.filter(valid).select("vec_id", "embedding").distinct()
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    units = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, "shard")
-
-    def search(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch[name][i] for name in batch.schema.names}
-                raw = np.frombuffer(row["vectors"].as_buffer(), np.float64).reshape(row["size"].as_py(), -1)
-                norm = np.linalg.norm(raw, axis=1)
-                links = np.frombuffer(row["links"].as_buffer(), np.int32).reshape(len(raw), -1)
-                names, asking = row["vec_ids"].as_py(), row["queries"].as_py()
-                q = np.array([x["embedding"] for x in asking], np.float64)
-                q_norm = np.linalg.norm(q, axis=1)
-                found, far = beam_search((raw / norm[:, None]).astype(np.float32), links,
-                                         (q / q_norm[:, None]).astype(np.float32), BEAM)
-                out = []
-                for j, x in enumerate(asking):
-                    near = found[j][np.isfinite(far[j])]
-                    scores = (raw[near] * q[j]).sum(axis=1) / (norm[near] * q_norm[j])
-                    rows = sorted((-s, v) for s, node in zip(scores.tolist(), near) for v in names[node] if v != x["vec_id"])
-                    out += [(x["vec_id"], v, -s) for s, v in rows[:k]]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["query_id", "vec_id", "score"])
-
-    found = units.repartition(shards * blocks, "shard", "block").select(
-        "size", "vectors", "links", "vec_ids", "queries").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).withColumn("unit", F.col("shard") % units)
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn(
+        "unit", F.explode(F.sequence(F.lit(0), F.lit(units - 1))))
+    nodes, asked = (df.repartition(units * blocks, "unit", "block").groupBy("unit", "block") for df in (nodes, asked))
+    found = nodes.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

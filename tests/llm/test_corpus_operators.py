@@ -283,3 +283,18 @@ def test_neighbours_in_a_tight_cluster(spark):
     found = {(r.query_id, r.vec_id) for r in vector_graph.nearest_vectors(spark, frame, frame).collect()}
     true = {(i, int(j)) for i, row in enumerate(cosine) for j in np.argsort(-row)[:5]}
     assert len(found & true) >= 0.95 * len(true)
+
+
+def test_tasks_of_a_vector_search_follow_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_NODES", 4)
+    vectors = np.random.default_rng(5).normal(size=(600, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_graph.nearest_vectors(spark, frame, frame.filter("vec_id % 50 = 0"))
+    # Neither graphs nor queries repeated for each of the 150 shards may be joined: a broadcast of them would not fit.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "RepartitionByExpression [unit" in plan
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -1)
+    true = {(i, rank + 1, int(j)) for i in range(0, 600, 50) for rank, j in enumerate(np.argsort(-cosine[i])[:5])}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found.collect()} == true
