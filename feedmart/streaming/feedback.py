@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import profiles as P
 from ..operators import tags as T
-from ..operators.identity import selected_versions, snapshot_rows
+from ..operators.identity import resolve_keys, selected_versions, snapshot_rows
 from ..plans.device_tags import DEFAULT_RUN_TIME
 from ..plans.tag_hits_sql import HITS_SELECT, PLAIN_ITEMS_CTE, SNAPSHOT_CTE
 from ..session import scratch_path
@@ -101,6 +101,14 @@ def stored_pins(spark: SparkSession, id_mapping: DataFrame, path: str) -> list[t
     return [tuple(r) for r in spark.read.parquet(path).select("id_type", "source", "version").collect()]
 
 
+def _resolve_by_partition(feed: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """``resolve_keys``, with the rows of a result partition brought together while tag lists are still packed.
+
+    Otherwise every task would write a file in every partition.
+    """
+    return resolve_keys(feed, snapshot).hint("rebalance", *P.K)
+
+
 def stream_feedback(spark: SparkSession, feed_path: str, mapping_path: str, out_dir: str,
                     run_time: datetime = DEFAULT_RUN_TIME, files_per_trigger: int | None = None) -> DataFrame:
     """Streams plain-feed files into the partitioned tag-hit table under ``out_dir``.
@@ -115,7 +123,7 @@ def stream_feedback(spark: SparkSession, feed_path: str, mapping_path: str, out_
     table = f"{out_dir}/tag_result"
 
     stream = feed_stream(spark, feed_path, schema, files_per_trigger)
-    hits = T.resolve_tag_hits(T.prepare_plain(stream), mapping, run_time, snapshot=snapshot)
+    hits = T.resolve_tag_hits(T.prepare_plain(stream), mapping, run_time, snapshot=snapshot, join=_resolve_by_partition)
     run_stream(hits.writeStream.format("parquet").option("path", table).partitionBy(*P.K), f"{out_dir}/checkpoint")
     return read_tag_results(spark, table)
 

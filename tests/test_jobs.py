@@ -152,6 +152,13 @@ def test_stream_feedback_equals_batch_across_restart(spark, small_dir, tmp_path)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_streamed_hits_take_one_file_in_a_partition(spark, small_dir, tmp_path):
+    out = str(tmp_path / "hits")
+    got = feedback.stream_feedback(spark, f"{small_dir}/tag_feed.parquet", f"{small_dir}/id_mapping.parquet", out)
+    written = list((tmp_path / "hits" / "tag_result").rglob("*.parquet"))
+    assert len(written) == got.select("load_day", "source", "model_type", "day").distinct().count() > 0
+
+
 def test_partition_overwrite_keeps_other_partitions(spark, tmp_path):
     path = str(tmp_path / "t")
     df1 = spark.createDataFrame([("a", "d1"), ("b", "d2")], "v string, day string")
