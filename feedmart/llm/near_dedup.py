@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import component_ids
-from feedmart.llm.storage import broadcast_if_small, stored
+from feedmart.llm.storage import broadcast_if_small, releasing, stored
 
 CHUNKS, WIDTH = 8, 4
 VALUES = CHUNKS * WIDTH
@@ -76,7 +76,7 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
                  pa.array(signs, pa.binary())], ["doc_id", "n_shingles", "set_id", "signature"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, set_id binary, signature binary")
+        releasing(sign), "doc_id bigint, n_shingles bigint, set_id binary, signature binary")
 
 
 def _keyed(signed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ each boundary.  The ids are those of the SentencePiece library; where two paths
 model have equal scores, the library may choose the other.
 
 Where two neighbouring characters stand together in no piece, all paths meet.
-Texts are cut there, and the ids of the stretches met lately are remembered.
+Texts are cut there, and the ids of the stretches met lately are remembered until the task ends.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from feedmart.llm.storage import releasing
+
 SPACE = "\u2581"
 STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 UNIGRAM, BPE = 1, 2
@@ -61,7 +63,12 @@ class PieceCodec:
         self.texts[self.unknown] = " \u2047 ".encode()
         for byte, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([byte])
-        self.limit, self.recent, self.older = remembered, {}, {}
+        self.limit = remembered
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all that was remembered of texts; the vocabulary stays."""
+        self.recent, self.older = {}, {}
         self.pairs, self.n_pairs = defaultdict(dict), 0
 
     def normalized(self, text: str) -> str:
@@ -192,21 +199,24 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts = [t or "" for t in part["text"].to_pylist()]
-                ids = [np.array(pieces.encode(t), np.int32) for t in texts]
-                sizes = np.array([len(i) for i in ids], np.int64)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate(ids)))
-                same = [pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes), lists, pa.array(same)],
-                    ["doc_id", "n_tokens", "token_ids", "restored"])
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 256):
+                    part = batch.slice(start, 256)
+                    texts = [t or "" for t in part["text"].to_pylist()]
+                    ids = [np.array(pieces.encode(t), np.int32) for t in texts]
+                    sizes = np.array([len(i) for i in ids], np.int64)
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate(ids)))
+                    same = [pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], pa.array(sizes), lists, pa.array(same)],
+                        ["doc_id", "n_tokens", "token_ids", "restored"])
+        finally:
+            pieces.forget()  # the codec outlives the task in its worker process
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, token_ids array<int>, restored boolean")
+        releasing(run), "doc_id bigint, n_tokens bigint, token_ids array<int>, restored boolean")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmart.llm.deobfuscation import LetterModel, Restorer, letter_model
-from feedmart.llm.storage import stored
+from feedmart.llm.storage import releasing, stored
 
 # Neighbouring pieces of up to three signs, which may be parts of one word.
 PIECES = re.compile(r"(?<!\S)\S{1,3}[.,;:!?]*(?:\s+\S{1,3}[.,;:!?]*)+(?!\S)")
@@ -147,7 +147,8 @@ def marked_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(letters)
         known: dict[str, bool] = {}
-        for batch in batches:
+        # Whole texts go back to Spark, so they go in small batches.
+        for batch in (b.slice(start, 256) for b in batches for start in range(0, b.num_rows, 256)):
             found = []
             for text in batch["text"]:
                 n = 0
@@ -161,7 +162,7 @@ def marked_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], [*batch.schema.names, "marked"])
 
     docs = docs.drop("marked")
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("marked", LongType())]))
+    return docs.mapInArrow(releasing(run), StructType([*docs.schema, StructField("marked", LongType())]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -236,6 +237,24 @@ def test_archives_round_trip(spark, scratch_dir):
         assert found[i].record_type == "revisit" or bytes(found[i].payload) == data
 
 
+def test_encoding_leaves_no_texts_in_the_worker():
+    """The codec stays in the worker process after a task, what it remembered of the texts doesn't."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["red skies over green rivers", None]})
+
+    class OneTask:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return list(run(iter([batch])))
+
+    file = tokenizer_file("piece_bpe_32k.model")
+    encoded, = piece_codec.encode_pieces(OneTask(), file)
+    assert encoded["restored"].to_pylist() == [True, True]
+    codec = piece_codec.codec(file)
+    assert not (codec.recent or codec.older or codec.pairs)
+
+
 @pytest.mark.parametrize("model_type", [piece_codec.BPE, piece_codec.UNIGRAM])
 def test_pieces_equal_the_library(texts, model_type):
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
